@@ -61,7 +61,7 @@ def publish(df: DataFrame, folder: str, fmt: str = "parquet", run_id: str | None
 def latest_run(spark: SparkSession, folder: str) -> PublishedRun:
     """The newest committed run of ``folder``."""
     folder = folder.rstrip("/")
-    commits = spark.read.schema(_COMMIT_SCHEMA).json(f"{folder}/commits")
+    commits = spark.read.schema(_COMMIT_SCHEMA).json(f"{folder}/commits/*")
     row = commits.orderBy(F.col("run_id").desc()).first()
     if row is None:
         raise FileNotFoundError(f"{folder} has no committed output")

@@ -43,3 +43,11 @@ class ProjectTables:
 
     def tier_plan(self) -> TierPlan:
         return TierPlan.from_table(self.read("tier_plan"))
+
+    def stream_path(self, name: str) -> str:
+        """A path for a streaming read of one table.
+
+        A file stream needs a folder or a glob; a one-letter character class turns the table
+        path into a glob that matches exactly that table, whether it is a file or a folder.
+        """
+        return f"{self.folder}/{name}.parque[t]"
