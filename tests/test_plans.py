@@ -1,4 +1,4 @@
-"""Plan checks: no Python UDFs, and windows only over pre-aggregated rows."""
+"""Plan checks: no Python UDFs, and no single-task window over provider rows."""
 
 from __future__ import annotations
 
@@ -11,14 +11,33 @@ def optimized(df) -> list[str]:
     return df._jdf.queryExecution().optimizedPlan().toString().splitlines()
 
 
+def _bracket_groups(text: str) -> int:
+    """Number of top-level [...] groups in a plan line."""
+    depth = groups = 0
+    for ch in text:
+        if ch == "[":
+            groups += depth == 0
+            depth += 1
+        elif ch == "]":
+            depth -= 1
+    return groups
+
+
 def windows_over_provider_rows(lines: list[str]) -> list[str]:
-    """Window operators whose input is not an aggregation (through at most one projection)."""
+    """Unpartitioned windows whose input is not an aggregation (through one projection).
+
+    Spark prints a window as ``Window [functions], [partition keys], [order]`` and leaves the
+    partition group out when there is none; such a window runs in one task over all its
+    input. Windows partitioned by a key, or over rows already aggregated, are fine.
+    """
     bad = []
     for i, line in enumerate(lines):
-        if "Window [" in line:
-            below = " ".join(lines[i + 1 : i + 3])
-            if "Aggregate" not in below:
-                bad.append(line.strip())
+        if "Window [" not in line:
+            continue
+        unpartitioned = _bracket_groups(line.split("Window ", 1)[1]) < 3
+        below = " ".join(lines[i + 1 : i + 3])
+        if unpartitioned and "Aggregate" not in below:
+            bad.append(line.strip())
     return bad
 
 
@@ -35,7 +54,7 @@ def windows_over_provider_rows(lines: list[str]) -> list[str]:
         segmentation.tier_within_specialty,
     ],
 )
-def test_no_python_and_no_window_over_provider_rows(spark, data_root, query):
+def test_no_python_and_no_single_task_window_over_provider_rows(spark, data_root, query):
     df = query(spark, f"{data_root}/sf0.01")
     physical = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in physical and "ArrowEvalPython" not in physical
@@ -47,3 +66,14 @@ def test_parquet_scan_reads_only_needed_columns(spark, data_root):
     physical = df._jdf.queryExecution().executedPlan().toString()
     schema = physical.split("ReadSchema:")[1].splitlines()[0]
     assert "hcp_name" not in schema and "region" not in schema
+
+
+def test_checker_flags_a_single_task_window(spark, data_root):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    df = spark.read.parquet(f"{data_root}/sf0.01/hcp_prescriptions.parquet")
+    ranked = df.withColumn("r", F.rank().over(Window.orderBy(F.col("trx_count").desc())))
+    assert windows_over_provider_rows(optimized(ranked)) != []
+    per_region = df.withColumn("r", F.rank().over(Window.partitionBy("region").orderBy("trx_count")))
+    assert windows_over_provider_rows(optimized(per_region)) == []

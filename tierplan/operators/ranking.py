@@ -41,6 +41,8 @@ from tierplan.sources.storage import ensure_checkpoint_dir
 
 # Distinct values (per group) summed in one task, and the largest offsets table broadcast.
 DEFAULT_DISTINCT_LIMIT = 2_000_000
+# Largest tie group numbered by a window in one task; larger groups use the range sort.
+TIE_GROUP_LIMIT = 1_000_000
 
 # Internal column names.
 WHICH = "_tp_which"
@@ -148,6 +150,35 @@ def exact_positions(
     return out.drop(*drop)
 
 
+def positions_in_groups(
+    df: DataFrame,
+    order: list[OrderKey],
+    position_col: str,
+    group_by,
+    largest_group: int,
+    rid: str | None = None,
+    rid_descending: bool = False,
+    group_limit: int = TIE_GROUP_LIMIT,
+    small_groups: bool = True,
+) -> DataFrame:
+    """Place within each ``group_by`` group, choosing the method by the largest group's size.
+
+    A group no larger than ``group_limit`` rows (a size already counted, not guessed) is
+    numbered by a window partitioned by the group; larger groups go through the balanced
+    range-partitioned sort of :func:`exact_positions`.
+    """
+    group_by = list(group_by)
+    if largest_group > group_limit:
+        return exact_positions(
+            df, order, position_col, group_by=group_by, rid=rid, rid_descending=rid_descending, small_groups=small_groups
+        )
+    keys = [k.expr() for k in order]
+    if rid is not None:
+        keys.append(F.col(rid).desc() if rid_descending else F.col(rid).asc())
+    w = Window.partitionBy(*group_by).orderBy(*keys)
+    return df.withColumn(position_col, F.row_number().over(w).cast("bigint"))
+
+
 @dataclass
 class ValueOffsets:
     """Distinct values of one or more measures, with row counts and descending offsets.
@@ -163,6 +194,13 @@ class ValueOffsets:
     max_distinct: int
     groups: int
     totals: dict  # measure index -> row count, filled for global offsets only
+    cached: DataFrame | None = None  # the counts behind an unmaterialized table
+
+    def release(self) -> None:
+        """Drop the cached counts behind an unmaterialized table."""
+        if self.cached is not None:
+            self.cached.unpersist()
+            self.cached = None
 
     def of(self, measure: str) -> DataFrame:
         i = self.measures.index(measure)
@@ -177,8 +215,14 @@ def value_offsets(
     measures,
     partition_by=(),
     distinct_limit: int = DEFAULT_DISTINCT_LIMIT,
+    materialize: bool = True,
 ) -> ValueOffsets:
-    """Count rows per distinct value of each measure (one scan) and add descending offsets."""
+    """Count rows per distinct value of each measure (one scan) and add descending offsets.
+
+    With ``materialize`` the table is checkpointed, so plans joining it (ranks) read the
+    small written copy instead of scanning the input again. Without it the counts stay
+    cached for the caller to read a few rows from (tile cuts) and ``release``.
+    """
     measures = tuple(measures)
     parts = list(partition_by)
     stacked = df.select(
@@ -220,12 +264,18 @@ def value_offsets(
             )
         else:
             table = _offsets_by_blocks(counts, grp)
-        table = table.checkpoint(eager=True)
-    finally:
+        if materialize:
+            table = table.checkpoint(eager=True)
+    except BaseException:
+        counts.unpersist()
+        raise
+    if materialize:
         counts.unpersist()
     for i in range(len(measures)):
         totals.setdefault(i, 0)
-    return ValueOffsets(table, measures, tuple(parts), max_distinct, groups, totals)
+    return ValueOffsets(
+        table, measures, tuple(parts), max_distinct, groups, totals, cached=None if materialize else counts
+    )
 
 
 def _offsets_by_blocks(counts: DataFrame, grp: list[str]) -> DataFrame:
@@ -268,7 +318,7 @@ def competition_rank(
 
     Global and without tie-breaker, like SQL ``RANK() OVER (ORDER BY measure DESC)``.
     """
-    if offsets is None or measure not in offsets.measures or offsets.partition_by:
+    if offsets is None or measure not in offsets.measures or offsets.partition_by or offsets.cached is not None:
         offsets = value_offsets(df, [measure], distinct_limit=distinct_limit)
     ranks = offsets.of(measure).select(
         F.col(VALUE).alias(measure), (F.col(BEFORE) + F.lit(1)).cast("bigint").alias(rank_col)
@@ -381,8 +431,21 @@ def assign_tiles(
         return _assign_tiles_grouped(
             df, k, method, measure, tie_breakers, list(partition_by), tile_col, rid, rid_descending, distinct_limit
         )
-    if offsets is None or measure not in offsets.measures or offsets.partition_by:
-        offsets = value_offsets(df, [measure], distinct_limit=distinct_limit)
+    own = offsets is None or measure not in offsets.measures or bool(offsets.partition_by)
+    if own:
+        offsets = value_offsets(df, [measure], distinct_limit=distinct_limit, materialize=False)
+    try:
+        return _assign_tiles_global(
+            df, k, method, measure, tie_breakers, tile_col, offsets, rid, rid_descending, distinct_limit
+        )
+    finally:
+        if own:
+            offsets.release()
+
+
+def _assign_tiles_global(
+    df, k, method, measure, tie_breakers, tile_col, offsets, rid, rid_descending, distinct_limit
+) -> DataFrame:
     n = offsets.totals[offsets.measures.index(measure)]
     if n == 0:
         return df.withColumn(tile_col, F.lit(None).cast("bigint"))
@@ -416,8 +479,15 @@ def assign_tiles(
         return df.withColumn(tile_col, plain_tile)
     in_ties = m.isin(straddling)
     plain = df.where(~F.coalesce(in_ties, F.lit(False))).withColumn(tile_col, plain_tile)
-    tied = exact_positions(
-        df.where(in_ties), ties(tie_breakers), J, group_by=[measure], rid=rid, rid_descending=rid_descending
+    largest = max(c.size for c in cuts if c.straddles)
+    tied = positions_in_groups(
+        df.where(in_ties),
+        ties(tie_breakers),
+        J,
+        group_by=[measure],
+        largest_group=largest,
+        rid=rid,
+        rid_descending=rid_descending,
     )
     tied = tied.withColumn(
         tile_col, _tile_from_afters([_after(c, m, F.col(J), ascending) for c in cuts], k, method)
@@ -457,14 +527,21 @@ def _assign_tiles_grouped(
     for b, _, w, within, size in cuts:
         needs = needs | F.coalesce((m == w) & (within < size) & (b >= F.lit(1)) & (b < gn), F.lit(False))
     helper = [N] + [f"_tp_{p}{i}" for i in range(k - 1) for p in ("w", "in", "sz")]
+    if k == 1:
+        return rows.withColumn(tile_col, F.lit(1).cast("bigint")).drop(*helper)
     plain = rows.where(~needs).withColumn(
         tile_col, _tile_from_afters([_after(c, m, None, ascending) for c in cuts], k, method)
     )
-    tied = exact_positions(
+    straddle_sizes = [
+        F.when(F.col(f"_tp_in{i}") < F.col(f"_tp_sz{i}"), F.col(f"_tp_sz{i}")) for i in range(k - 1)
+    ]
+    largest = bounds.select(F.greatest(*straddle_sizes, F.lit(0)).alias("s")).agg(F.max("s")).first()[0] or 0
+    tied = positions_in_groups(
         rows.where(needs),
         ties(tie_breakers),
         J,
         group_by=[*parts, measure],
+        largest_group=int(largest),
         rid=rid,
         rid_descending=rid_descending,
         small_groups=offsets.groups <= distinct_limit,
@@ -472,9 +549,6 @@ def _assign_tiles_grouped(
     tied = tied.withColumn(
         tile_col, _tile_from_afters([_after(c, m, F.col(J), ascending) for c in cuts], k, method)
     ).drop(J)
-    if k == 1:
-        plain = rows.withColumn(tile_col, F.lit(1).cast("bigint"))
-        return plain.drop(*helper)
     return plain.unionByName(tied).drop(*helper)
 
 

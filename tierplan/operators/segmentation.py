@@ -85,8 +85,13 @@ def segment(
     if method not in METHODS:
         raise ValueError(f"unknown tiling method {method!r}")
     rounding = rounding or ROUNDING[method]
-    offsets = value_offsets(providers, ["trx_count", "nrx_count"] if ranks else ["trx_count"])
-    out = add_tiers(providers, plan, method, offsets=offsets)
+    # Ranks join the offsets table, so it is written once; tiles alone only read its cuts.
+    offsets = value_offsets(providers, ["trx_count", "nrx_count"] if ranks else ["trx_count"], materialize=ranks)
+    try:
+        out = add_tiers(providers, plan, method, offsets=offsets)
+    finally:
+        if not ranks:
+            offsets.release()
     if ranks:
         out = add_ranks(out, offsets)
     if ratio:
