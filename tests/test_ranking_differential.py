@@ -122,3 +122,24 @@ def test_tile_laws(spark):
     lo = {t: min(r.trx_count for r in rows if r.volume_tile == t) for t in (1, 2, 3)}
     hi = {t: max(r.trx_count for r in rows if r.volume_tile == t) for t in (1, 2, 3)}
     assert hi[2] <= lo[1] and hi[3] <= lo[2]
+
+
+@pytest.mark.parametrize("n,distinct", [(400, 3), (333, 120)])
+def test_large_data_paths_match_windows(spark, monkeypatch, n, distinct):
+    """Force the paths used at scale: range-partitioned offsets and range-sorted tie groups."""
+    monkeypatch.setattr(ranking, "TIE_GROUP_LIMIT", 0)
+    base = [tuple(r) for r in random_providers(spark, n, distinct, seed=n + distinct, partitions=1).collect()]
+    # One value held by more than a third of all rows, as a hot key would be.
+    hot = [(h, name, region, spec, 1, nrx) for h, name, region, spec, _, nrx in base[: n // 2]]
+    df = spark.createDataFrame(base + hot, PROVIDER_SCHEMA).repartition(3)
+    desc = Window.orderBy(F.col("trx_count").desc(), *tie_keys())
+    ref = df.withColumn("nt", F.ntile(3).over(desc).cast("bigint")).withColumn(
+        "tr", F.rank().over(Window.orderBy(F.col("trx_count").desc())).cast("bigint")
+    )
+    ref = ref.withColumn("g", F.ntile(3).over(Window.partitionBy("region").orderBy(F.col("trx_count").desc(), *tie_keys())).cast("bigint"))
+    off = ranking.value_offsets(df, ["trx_count"], distinct_limit=1)
+    got = ranking.assign_tiles(df, 3, "ntile", offsets=off, tile_col="nt", distinct_limit=1)
+    got = ranking.competition_rank(got, "trx_count", "tr", offsets=off, distinct_limit=1)
+    got = ranking.assign_tiles(got, 3, "ntile", partition_by=["region"], tile_col="g", distinct_limit=1)
+    cols = list(df.columns) + ["nt", "tr", "g"]
+    assert multiset(got, cols) == multiset(ref, cols)

@@ -89,16 +89,18 @@ def _range_sorted(df: DataFrame, keys: list[Column]) -> DataFrame:
     """Range-partition and sort ``df`` on ``keys``; add each row's partition and local index.
 
     The keys must make rows unique (callers end them with a row id), so the range bounds split
-    the data evenly whatever the duplicates. The result is checkpointed to the shared
+    the data evenly whatever the duplicates. The local index comes from
+    ``monotonically_increasing_id`` evaluated right after the sort, whose upper bits are the
+    partition index and lower bits the row's place in the partition. The result is checkpointed to the shared
     checkpoint folder: both the block counts and the rows are then read from one fixed copy,
     which also survives executor loss.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(df.sparkSession)
     mid = "_tp_mid"
+    # No fixed partition count: adaptive execution sizes the ranges by data volume, and
+    # merging neighbouring ranges keeps partition order equal to key order.
     srt = (
-        df.repartitionByRange(parts, *keys)
+        df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn(mid, F.monotonically_increasing_id())
         .withColumn(PID, F.shiftright(F.col(mid), _LOC_BITS))

@@ -14,5 +14,7 @@ bands AS (
 shares AS (
     SELECT *, CAST(total_trx AS DOUBLE) / NULLIF(sum(total_trx) OVER (), 0) AS trx_share FROM bands
 )
-SELECT *, sum(trx_share) OVER (ORDER BY volume_tile ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_trx_share
+SELECT *,
+       CAST(sum(total_trx) OVER (ORDER BY volume_tile ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+           / NULLIF(sum(total_trx) OVER (), 0) AS cumulative_trx_share
 FROM shares

@@ -102,8 +102,11 @@ def decile_volume_profile(spark: SparkSession, folder: str) -> DataFrame:
     providers = ProjectTables(spark, folder).providers().select(*PROVIDER_COLUMNS)
     deciles = ranking.assign_tiles(providers, 10, "ntile")
     bands = S.tile_bands(deciles, with_label=False)
-    # At most ten aggregated rows: the running sum is over deciles, not providers.
+    # At most ten aggregated rows: the running sums are over deciles, not providers. The
+    # cumulative share is the running TRx over the total, the sum of the shares computed
+    # with one rounding, so it is exactly 1 at the last decile.
     upto = Window.orderBy("volume_tile").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy()
     return bands.select(
         "volume_tile",
         "hcp_count",
@@ -111,7 +114,9 @@ def decile_volume_profile(spark: SparkSession, folder: str) -> DataFrame:
         "max_trx",
         "total_trx",
         "trx_share",
-        F.sum("trx_share").over(upto).alias("cumulative_trx_share"),
+        F.try_divide(F.sum("total_trx").over(upto).cast("double"), F.sum("total_trx").over(whole)).alias(
+            "cumulative_trx_share"
+        ),
     )
 
 
