@@ -102,13 +102,14 @@ def test_targeting_job_fails_before_writing(spark, scratch):
 def test_targeting_job_reports_come_from_one_tiering(spark, scratch):
     df = spark.createDataFrame(AWKWARD, PROVIDER_SCHEMA)
     result = jobs.run_targeting(df, PLAN, f"{scratch}/job")
-    export = jobs.read_export(spark, result.export_folder)
+    export = jobs.read_export(spark, f"{scratch}/job")
+    assert sorted(map(tuple, export.collect())) == sorted(map(tuple, result.export().collect()))
     assert sorted(map(tuple, export.collect()), key=str) == sorted(
         map(tuple, seg.segment_qcut(df, PLAN).collect()), key=str
     )
-    kpis = outputs.read_published(spark, f"{scratch}/job/kpis").first()
+    kpis = outputs.read_published(spark, f"{scratch}/job", "kpis").first()
     assert kpis.total_hcps == len(AWKWARD)
-    dist = {r.volume_tile: r.hcp_count for r in outputs.read_published(spark, f"{scratch}/job/tier_distribution").collect()}
+    dist = {r.volume_tile: r.hcp_count for r in outputs.read_published(spark, f"{scratch}/job", "tier_distribution").collect()}
     tiles = [r.volume_tile for r in export.collect()]
     assert dist == {t: tiles.count(t) for t in (1, 2, 3)}
 
@@ -118,7 +119,7 @@ def test_export_files_are_in_rank_order(spark, scratch):
     outputs.publish(jobs.export_order(seg.segment_qcut(df, PLAN)), f"{scratch}/export", fmt="csv")
     run = outputs.latest_run(spark, f"{scratch}/export")
     ranks = []
-    folder = run.path.replace("file:", "")
+    folder = run.table_path().replace("file:", "")
     for name in sorted(os.listdir(folder)):
         if name.startswith("part-"):
             with open(os.path.join(folder, name)) as fh:

@@ -10,7 +10,7 @@ from tierplan.functions import cleaning as C
 from tierplan.operators import cleaning as clean_ops
 from tierplan.operators import lookups
 from tierplan.operators.sampling import sample_fixed_n
-from tierplan.sources.outputs import publish, read_published
+from tierplan.sources.outputs import RunWriter
 from tierplan.sources.storage import new_run_folder
 from tierplan.sources.tables import ProjectTables
 
@@ -116,31 +116,35 @@ def default_region_states(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_providers(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the release, write the provider table as a new complete run, return it read back."""
-    out = new_run_folder(spark, "clean_providers")
-    publish(cleaned(spark, folder), f"{out}/providers")
-    return read_published(spark, f"{out}/providers")
+    run = RunWriter(spark, new_run_folder(spark, "clean_providers"))
+    run.write(cleaned(spark, folder), "providers")
+    run.commit()
+    return run.read("providers")
 
 
 def clean_providers_sampled(
     spark: SparkSession, folder: str, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED
 ) -> DataFrame:
     """The cleaning job with its repeatable fixed-size sample, written and read back."""
-    out = new_run_folder(spark, "clean_providers_sampled")
-    publish(sample_fixed_n(cleaned(spark, folder), n, seed), f"{out}/providers")
-    return read_published(spark, f"{out}/providers")
+    run = RunWriter(spark, new_run_folder(spark, "clean_providers_sampled"))
+    run.write(sample_fixed_n(cleaned(spark, folder), n, seed), "providers")
+    run.commit()
+    return run.read("providers")
 
 
 def rejected_extract_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Write the cleaned table and, beside it, the rows cleaning dropped with the reason."""
     t, raw = _release(spark, folder)
-    out = new_run_folder(spark, "rejected_extract_rows")
-    publish(clean_ops.clean_release(raw, t.state_regions(), t.specialty_map()), f"{out}/providers")
-    publish(clean_ops.rejected_rows(raw, t.specialty_map()), f"{out}/rejected")
-    return read_published(spark, f"{out}/rejected")
+    run = RunWriter(spark, new_run_folder(spark, "rejected_extract_rows"))
+    run.write(clean_ops.clean_release(raw, t.state_regions(), t.specialty_map()), "providers")
+    run.write(clean_ops.rejected_rows(raw, t.specialty_map()), "rejected")
+    run.commit()
+    return run.read("rejected")
 
 
 def sink_providers(spark: SparkSession, folder: str) -> DataFrame:
     """Write the cleaned provider table as headed CSV and return it read back by the header."""
-    out = new_run_folder(spark, "sink_providers")
-    publish(cleaned(spark, folder), f"{out}/providers", fmt="csv")
-    return typed_providers(read_published(spark, f"{out}/providers"))
+    run = RunWriter(spark, new_run_folder(spark, "sink_providers"))
+    run.write(cleaned(spark, folder), "providers", fmt="csv")
+    run.commit()
+    return typed_providers(run.read("providers"))

@@ -2,8 +2,9 @@
 
 Each job tiers once and reuses that result for every output: the tiered table is
 checkpointed to the shared checkpoint folder, which fixes it and cuts the lineage, and every
-report reads it from there. Outputs are published as new complete runs (see
-:mod:`tierplan.sources.outputs`), so a rerun after a stop replaces them whole.
+report reads it from there. A job writes all its tables into one run folder and commits
+them together (see :mod:`tierplan.sources.outputs`), so a rerun after a stop replaces them
+whole.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from tierplan.functions.tiers import TierPlan
 from tierplan.operators import cleaning as clean_ops
 from tierplan.operators import segmentation as seg
 from tierplan.operators import summaries as S
-from tierplan.sources.outputs import publish, read_published
+from tierplan.sources.outputs import RunWriter, read_published
+from tierplan.sources.csv import CSV_READ_OPTIONS
+from tierplan.sources.outputs import PublishedRun
 from tierplan.sources.providers import require_valid, scan_providers
 from tierplan.sources.storage import ensure_checkpoint_dir, new_run_folder
 from tierplan.sources.tables import ProjectTables
@@ -41,12 +44,16 @@ def export_order(targets: DataFrame) -> DataFrame:
     )
 
 
-def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest published export, columns bound by name and typed."""
-    raw = read_published(spark, folder)
+def typed_export(raw: DataFrame) -> DataFrame:
+    """Export columns read back from text, bound by name and typed."""
     return raw.select(*[F.col(c).cast(_EXPORT_TYPES.get(c, "string")).alias(c) for c in EXPORT_COLUMNS])
 
 
+def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The export of the newest committed run in ``folder``, typed."""
+    return typed_export(read_published(spark, folder, "export"))
+
+
 @dataclass
 class TargetingResult:
     targets: DataFrame
@@ -55,19 +62,24 @@ class TargetingResult:
     top_priority: DataFrame
     regions: DataFrame
     specialties: DataFrame
-    export_folder: str
+    run: PublishedRun
+
+    def export(self) -> DataFrame:
+        """The written export read back, typed."""
+        return typed_export(self.targets.sparkSession.read.options(**CSV_READ_OPTIONS).csv(self.run.table_path("export")))
 
 
 def run_targeting(providers: DataFrame, plan: TierPlan, out: str, top_n: int = TOP_N) -> TargetingResult:
-    """Validate, tier once by positional terciles, publish the export and every report.
+    """Validate, tier once by positional terciles, write the export and every report.
 
     Fails before writing anything when a required column is missing or a measure is null.
+    All tables are written into one run of ``out`` and committed together.
     """
     require_valid(providers)
     providers = scan_providers(providers)
-    ensure_checkpoint_dir(providers.sparkSession)
+    spark = providers.sparkSession
+    ensure_checkpoint_dir(spark)
     targets = seg.segment_qcut(providers, plan).checkpoint(eager=True)
-    publish(export_order(targets), f"{out}/export", fmt="csv")
     reports = {
         "kpis": S.global_kpis(targets),
         "tier_distribution": S.tier_distribution(targets, plan),
@@ -75,25 +87,27 @@ def run_targeting(providers: DataFrame, plan: TierPlan, out: str, top_n: int = T
         "regions": S.regional_workload(targets, plan, rounding="half_even", tier_counts=False),
         "specialties": S.specialty_summary(targets, rounding="half_even"),
     }
+    run = RunWriter(spark, out)
+    run.write(export_order(targets), "export", fmt="csv")
     for name, df in reports.items():
-        publish(df, f"{out}/{name}")
-    return TargetingResult(targets=targets, export_folder=f"{out}/export", **reports)
+        run.write(df, name)
+    return TargetingResult(targets=targets, run=run.commit(), **reports)
 
 
 def targeting_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The segmentation job end to end; returns the published export read back."""
+    """The segmentation job end to end; returns the written export read back."""
     t = ProjectTables(spark, folder)
     out = new_run_folder(spark, "targeting_job")
-    result = run_targeting(t.read("hcp_prescriptions"), t.tier_plan(), out)
-    return read_export(spark, result.export_folder)
+    return run_targeting(t.read("hcp_prescriptions"), t.tier_plan(), out).export()
 
 
 def sink_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Write the target list as the twelve-column CSV export in rank order; read it back."""
     t = ProjectTables(spark, folder)
-    out = new_run_folder(spark, "sink_targets")
-    publish(export_order(seg.segment_qcut(t.providers(), t.tier_plan())), f"{out}/export", fmt="csv")
-    return read_export(spark, f"{out}/export")
+    run = RunWriter(spark, new_run_folder(spark, "sink_targets"))
+    run.write(export_order(seg.segment_qcut(t.providers(), t.tier_plan())), "export", fmt="csv")
+    run.commit()
+    return typed_export(run.read("export"))
 
 
 @dataclass
@@ -118,35 +132,36 @@ def sql_tier_report(spark: SparkSession, folder: str) -> DataFrame:
     """The three-statement report as one job; publishes the roll-ups, returns the list."""
     t = ProjectTables(spark, folder)
     report = tier_report(t.providers(), t.tier_plan())
-    out = new_run_folder(spark, "sql_tier_report")
-    publish(report.regions, f"{out}/regions")
-    publish(report.specialties, f"{out}/specialties")
+    run = RunWriter(spark, new_run_folder(spark, "sql_tier_report"))
+    run.write(report.regions, "regions")
+    run.write(report.specialties, "specialties")
+    run.commit()
     return report.targets
 
 
-def _cleaned_table(spark: SparkSession, t: ProjectTables, out: str) -> DataFrame:
-    """Clean the release, publish the provider table and continue from the written copy."""
-    providers = clean_ops.clean_release(t.extract(), t.state_regions(), t.specialty_map())
-    publish(providers, f"{out}/providers")
-    return read_published(spark, f"{out}/providers").select(*PROVIDER_COLUMNS)
+def _cleaned_table(t: ProjectTables, run: RunWriter) -> DataFrame:
+    """Clean the release, write the provider table and continue from the written copy."""
+    run.write(clean_ops.clean_release(t.extract(), t.state_regions(), t.specialty_map()), "providers")
+    return run.read("providers").select(*PROVIDER_COLUMNS)
 
 
 def extract_to_targets(spark: SparkSession, folder: str) -> DataFrame:
     """From the raw release to the target export: clean, validate, tier, publish."""
     t = ProjectTables(spark, folder)
-    out = new_run_folder(spark, "extract_to_targets")
-    providers = _cleaned_table(spark, t, out)
+    run = RunWriter(spark, new_run_folder(spark, "extract_to_targets"))
+    providers = _cleaned_table(t, run)
     require_valid(providers)
-    targets = seg.segment_qcut(providers, t.tier_plan())
-    publish(export_order(targets), f"{out}/export", fmt="csv")
-    return read_export(spark, f"{out}/export")
+    run.write(export_order(seg.segment_qcut(providers, t.tier_plan())), "export", fmt="csv")
+    run.commit()
+    return typed_export(run.read("export"))
 
 
 def extract_to_regional_reps(spark: SparkSession, folder: str) -> DataFrame:
     """From the raw release to reps needed per region on equal-count tiers."""
     t = ProjectTables(spark, folder)
     plan = t.tier_plan()
-    out = new_run_folder(spark, "extract_to_regional_reps")
-    providers = _cleaned_table(spark, t, out)
+    run = RunWriter(spark, new_run_folder(spark, "extract_to_regional_reps"))
+    providers = _cleaned_table(t, run)
+    run.commit()
     targets = seg.tiers_only(providers, plan, "ntile")
     return S.regional_workload(targets, plan, rounding="half_up")

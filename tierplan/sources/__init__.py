@@ -1,7 +1,7 @@
 """Reading the release and provider tables, validating them, and writing outputs."""
 
 from tierplan.sources.extract import scan_raw_extract
-from tierplan.sources.outputs import PublishedRun, latest_run, publish, read_published
+from tierplan.sources.outputs import PublishedRun, RunWriter, latest_run, publish, read_published
 from tierplan.sources.providers import (
     InputValidationError,
     require_valid,
@@ -15,6 +15,7 @@ __all__ = [
     "InputValidationError",
     "ProjectTables",
     "PublishedRun",
+    "RunWriter",
     "ensure_checkpoint_dir",
     "latest_run",
     "new_run_folder",

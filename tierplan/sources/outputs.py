@@ -1,16 +1,17 @@
 """Versioned outputs that replace earlier output without ever deleting it.
 
-``publish`` writes a table into a fresh run folder, ``<folder>/runs/<run_id>``, and only
-then records the run in ``<folder>/commits/<run_id>``. Readers follow the newest commit, so
-they see either the previous complete output or the new complete output, never a partial or
-mixed one. A job stopped before its commit leaves a run folder nobody reads; rerunning it
-publishes a new complete run. Nothing is removed, so earlier runs stay available until a
-retention policy of the owner's choosing clears them.
+A job writes all of its tables into a fresh run folder, ``<folder>/runs/<run_id>/<table>``,
+and only then records the run in ``<folder>/commits/<run_id>``. Readers follow the newest
+commit, so they see either the previous complete set of tables or the new complete set,
+never a partial or mixed one. A job stopped before its commit leaves a run folder nobody
+reads; rerunning it publishes a new complete run. Nothing is removed, so earlier runs stay
+available until a retention policy of the owner's choosing clears them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,58 +20,87 @@ from pyspark.sql import types as T
 from tierplan.sources.csv import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from tierplan.sources.storage import new_run_id
 
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("run_id", T.StringType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("format", T.StringType()),
-        T.StructField("path", T.StringType()),
-    ]
-)
+_COMMIT_SCHEMA = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("tables", T.StringType())])
 
+DEFAULT_TABLE = "data"
 
-@dataclass(frozen=True)
+
+@dataclass
 class PublishedRun:
+    """One committed run: its folder and, per table, the rows written and the format."""
+
     run_id: str
-    rows: int
     path: str
-    format: str
+    tables: dict = field(default_factory=dict)
 
+    @property
+    def rows(self) -> int:
+        return self.tables[DEFAULT_TABLE]["rows"] if DEFAULT_TABLE in self.tables else 0
 
-def publish(df: DataFrame, folder: str, fmt: str = "parquet", run_id: str | None = None) -> PublishedRun:
-    """Write ``df`` as a new complete run of ``folder`` and report the rows written.
+    def table_path(self, name: str = DEFAULT_TABLE) -> str:
+        return f"{self.path}/{name}"
 
-    The row count is observed while writing, so the data is not read twice.
-    """
-    spark = df.sparkSession
-    folder = folder.rstrip("/")
-    run_id = run_id or new_run_id()
-    path = f"{folder}/runs/{run_id}"
-    obs = Observation(f"rows_{run_id.replace('-', '_')}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("errorifexists").format(fmt)
-    if fmt == "csv":
-        writer = writer.options(**CSV_WRITE_OPTIONS)
-    writer.save(path)
-    rows = int(obs.get.get("rows", 0))
-    commit = spark.createDataFrame([(run_id, rows, fmt, path)], _COMMIT_SCHEMA)
-    commit.coalesce(1).write.mode("errorifexists").json(f"{folder}/commits/{run_id}")
-    return PublishedRun(run_id, rows, path, fmt)
+
+class RunWriter:
+    """Writes the tables of one run, then commits them together."""
+
+    def __init__(self, spark: SparkSession, folder: str, run_id: str | None = None):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.run_id = run_id or new_run_id()
+        self.path = f"{self.folder}/runs/{self.run_id}"
+        self.tables: dict = {}
+
+    def write(self, df: DataFrame, name: str = DEFAULT_TABLE, fmt: str = "parquet") -> int:
+        """Write one table of the run and return its row count, observed while writing."""
+        obs = Observation(f"rows_{name}_{self.run_id.replace('-', '_')}")
+        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        writer = observed.write.mode("errorifexists").format(fmt)
+        if fmt == "csv":
+            writer = writer.options(**CSV_WRITE_OPTIONS)
+        writer.save(f"{self.path}/{name}")
+        rows = int(obs.get.get("rows", 0))
+        self.tables[name] = {"rows": rows, "format": fmt}
+        return rows
+
+    def read(self, name: str = DEFAULT_TABLE) -> DataFrame:
+        """Read back a table this run has written (committed or not)."""
+        return _read_table(self.spark, f"{self.path}/{name}", self.tables[name]["format"])
+
+    def commit(self) -> PublishedRun:
+        """Record the run; from now on readers of the folder see these tables."""
+        record = self.spark.createDataFrame([(self.run_id, json.dumps(self.tables))], _COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.folder}/commits/{self.run_id}")
+        return PublishedRun(self.run_id, self.path, dict(self.tables))
+
+
+def publish(df: DataFrame, folder: str, fmt: str = "parquet", run_id: str | None = None) -> PublishedRun:
+    """Write ``df`` as the single table of a new complete run of ``folder``."""
+    run = RunWriter(df.sparkSession, folder, run_id)
+    run.write(df, DEFAULT_TABLE, fmt)
+    return run.commit()
 
 
 def latest_run(spark: SparkSession, folder: str) -> PublishedRun:
-    """The newest committed run of ``folder``."""
+    """The newest committed run of ``folder``.
+
+    Commit records are one small row per run; only the newest is brought to the driver.
+    """
     folder = folder.rstrip("/")
     commits = spark.read.schema(_COMMIT_SCHEMA).json(f"{folder}/commits/*")
     row = commits.orderBy(F.col("run_id").desc()).first()
     if row is None:
         raise FileNotFoundError(f"{folder} has no committed output")
-    return PublishedRun(row.run_id, int(row.rows), row.path, row.format)
+    return PublishedRun(row.run_id, f"{folder}/runs/{row.run_id}", json.loads(row.tables))
+
+
+def _read_table(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    if fmt == "csv":
+        return spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    return spark.read.format(fmt).load(path)
 
 
-def read_published(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the newest committed run of ``folder``; CSV columns come back as text."""
+def read_published(spark: SparkSession, folder: str, name: str = DEFAULT_TABLE) -> DataFrame:
+    """Read one table of the newest committed run of ``folder``; CSV columns come back as text."""
     run = latest_run(spark, folder)
-    if run.format == "csv":
-        return spark.read.options(**CSV_READ_OPTIONS).csv(run.path)
-    return spark.read.format(run.format).load(run.path)
+    return _read_table(spark, run.table_path(name), run.tables[name]["format"])
