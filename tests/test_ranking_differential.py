@@ -143,3 +143,26 @@ def test_large_data_paths_match_windows(spark, monkeypatch, n, distinct):
     got = ranking.assign_tiles(got, 3, "ntile", partition_by=["region"], tile_col="g", distinct_limit=1)
     cols = list(df.columns) + ["nt", "tr", "g"]
     assert multiset(got, cols) == multiset(ref, cols)
+    asc = Window.orderBy(F.col("trx_count").asc(), *tie_keys())
+    ref_pos = df.withColumn("pos", F.row_number().over(asc).cast("bigint"))
+    got_pos = ranking.ordinal_position(df, "pos", offsets=off)
+    assert multiset(got_pos, df.columns + ["pos"]) == multiset(ref_pos, df.columns + ["pos"])
+
+
+def test_hot_tie_group_goes_through_range_sort(spark, monkeypatch):
+    """With a small limit the straddling tie group is numbered by the range-partitioned sort."""
+    calls = []
+    real = ranking.exact_positions
+
+    def spy(*args, **kwargs):
+        calls.append(1)
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(ranking, "TIE_GROUP_LIMIT", 5)
+    monkeypatch.setattr(ranking, "exact_positions", spy)
+    df = random_providers(spark, 300, 2, seed=11, partitions=3)
+    desc = Window.orderBy(F.col("trx_count").desc(), *tie_keys())
+    ref = df.withColumn("nt", F.ntile(3).over(desc).cast("bigint"))
+    got = ranking.assign_tiles(df, 3, "ntile", tile_col="nt")
+    assert multiset(got, df.columns + ["nt"]) == multiset(ref, df.columns + ["nt"])
+    assert calls

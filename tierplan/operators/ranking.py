@@ -160,17 +160,18 @@ def positions_in_groups(
     largest_group: int,
     rid: str | None = None,
     rid_descending: bool = False,
-    group_limit: int = TIE_GROUP_LIMIT,
+    group_limit: int | None = None,
     small_groups: bool = True,
 ) -> DataFrame:
     """Place within each ``group_by`` group, choosing the method by the largest group's size.
 
-    A group no larger than ``group_limit`` rows (a size already counted, not guessed) is
-    numbered by a window partitioned by the group; larger groups go through the balanced
-    range-partitioned sort of :func:`exact_positions`.
+    A group no larger than ``group_limit`` rows (``TIE_GROUP_LIMIT`` by default; a size
+    already counted, not guessed) is numbered by a window partitioned by the group; larger
+    groups go through the balanced range-partitioned sort of :func:`exact_positions`.
     """
     group_by = list(group_by)
-    if largest_group > group_limit:
+    limit = TIE_GROUP_LIMIT if group_limit is None else group_limit
+    if largest_group > limit:
         return exact_positions(
             df, order, position_col, group_by=group_by, rid=rid, rid_descending=rid_descending, small_groups=small_groups
         )
@@ -197,6 +198,7 @@ class ValueOffsets:
     groups: int
     totals: dict  # measure index -> row count, filled for global offsets only
     cached: DataFrame | None = None  # the counts behind an unmaterialized table
+    largest: int = 0  # rows of the most common value in any group
 
     def release(self) -> None:
         """Drop the cached counts behind an unmaterialized table."""
@@ -242,16 +244,17 @@ def value_offsets(
     counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         per_group = counts.groupBy(WHICH, *parts).agg(
-            F.count(F.lit(1)).alias("d"), F.sum(CNT).alias("n")
+            F.count(F.lit(1)).alias("d"), F.sum(CNT).alias("n"), F.max(CNT).alias("big")
         )
         if parts:
-            s = per_group.agg(F.max("d").alias("d"), F.count(F.lit(1)).alias("g")).first()
-            max_distinct, groups, totals = int(s.d or 0), int(s.g or 0), {}
+            s = per_group.agg(F.max("d").alias("d"), F.count(F.lit(1)).alias("g"), F.max("big").alias("big")).first()
+            max_distinct, groups, totals, largest = int(s.d or 0), int(s.g or 0), {}, int(s.big or 0)
         else:
             rows = per_group.collect()  # one row per measure
             max_distinct = max([int(r.d) for r in rows], default=0)
             groups = len(rows)
             totals = {int(r[WHICH]): int(r.n) for r in rows}
+            largest = max([int(r.big) for r in rows], default=0)
         grp = [WHICH, *parts]
         if max_distinct <= distinct_limit:
             earlier = Window.partitionBy(*grp).orderBy(F.col(VALUE).desc_nulls_last()).rowsBetween(
@@ -276,7 +279,14 @@ def value_offsets(
     for i in range(len(measures)):
         totals.setdefault(i, 0)
     return ValueOffsets(
-        table, measures, tuple(parts), max_distinct, groups, totals, cached=None if materialize else counts
+        table,
+        measures,
+        tuple(parts),
+        max_distinct,
+        groups,
+        totals,
+        cached=None if materialize else counts,
+        largest=largest,
     )
 
 
@@ -560,7 +570,23 @@ def ordinal_position(
     measure: str = "trx_count",
     descending: bool = False,
     tie_breakers=TIE_BREAKERS,
+    offsets: ValueOffsets | None = None,
+    distinct_limit: int = DEFAULT_DISTINCT_LIMIT,
 ) -> DataFrame:
-    """Number all rows 1..n by the measure, then the tie-breakers ascending, nulls first."""
+    """Number all rows 1..n by the measure, then the tie-breakers ascending, nulls first.
+
+    A row's place is the rows before its value (from the offsets table) plus its place among
+    rows of the same value. When no value holds more than ``TIE_GROUP_LIMIT`` rows, that
+    inner place comes from a window partitioned by the value; otherwise every row goes
+    through the balanced range-partitioned sort.
+    """
+    if offsets is None or measure not in offsets.measures or offsets.partition_by or offsets.cached is not None:
+        offsets = value_offsets(df, [measure], distinct_limit=distinct_limit)
     order = [OrderKey(measure, descending)] + ties(tie_breakers)
-    return exact_positions(df, order, position_col)
+    if offsets.largest > TIE_GROUP_LIMIT:
+        return exact_positions(df, order, position_col)
+    start = F.col(BEFORE) if descending else F.col(N) - F.col(BEFORE) - F.col(CNT)
+    starts = offsets.of(measure).select(F.col(VALUE).alias(measure), start.alias("_tp_start"))
+    rows = _join_on(df, starts, [measure], how="left", broadcast=offsets.broadcastable(distinct_limit))
+    inner = positions_in_groups(rows, ties(tie_breakers), J, group_by=[measure], largest_group=offsets.largest)
+    return inner.withColumn(position_col, (F.col("_tp_start") + F.col(J)).cast("bigint")).drop("_tp_start", J)

@@ -25,12 +25,14 @@ from tierplan.config import (
 )
 from tierplan.functions.rounding import ratio_half_even, ratio_half_up
 from tierplan.functions.tiers import TierPlan
+from tierplan.operators import ranking
 from tierplan.operators.ranking import (
     OrderKey,
     ValueOffsets,
     assign_tiles,
     competition_rank,
     exact_positions,
+    positions_in_groups,
     ties,
     value_offsets,
 )
@@ -75,6 +77,7 @@ def segment(
     rounding: str | None = None,
     ranks: bool = True,
     ratio: bool = True,
+    offsets: ValueOffsets | None = None,
 ) -> DataFrame:
     """The ranked, tiered provider list.
 
@@ -86,11 +89,14 @@ def segment(
         raise ValueError(f"unknown tiling method {method!r}")
     rounding = rounding or ROUNDING[method]
     # Ranks join the offsets table, so it is written once; tiles alone only read its cuts.
-    offsets = value_offsets(providers, ["trx_count", "nrx_count"] if ranks else ["trx_count"], materialize=ranks)
+    own = offsets is None
+    if own:
+        measures = ["trx_count", "nrx_count"] if ranks else ["trx_count"]
+        offsets = value_offsets(providers, measures, materialize=ranks)
     try:
         out = add_tiers(providers, plan, method, offsets=offsets)
     finally:
-        if not ranks:
+        if own and not ranks:
             offsets.release()
     if ranks:
         out = add_ranks(out, offsets)
@@ -146,9 +152,20 @@ def rank_order(tie_breakers=TIE_BREAKERS) -> list[OrderKey]:
     return [OrderKey("trx_rank")] + ties(tie_breakers)
 
 
-def sort_by_rank(targets: DataFrame, position_col: str = "position") -> DataFrame:
-    """The tiered list with each row's place in rank order, computed without a single task."""
-    return exact_positions(targets, rank_order(), position_col)
+def sort_by_rank(targets: DataFrame, position_col: str = "position", offsets: ValueOffsets | None = None) -> DataFrame:
+    """The tiered list with each row's place in rank order, computed without a single task.
+
+    Rank order is TRx descending, so a row's place is trx_rank - 1 plus its place among rows
+    of the same TRx. With the TRx offsets at hand and no TRx value held by more than
+    ``ranking.TIE_GROUP_LIMIT`` rows, that inner place is a window partitioned by TRx; otherwise the
+    whole list goes through the balanced range-partitioned sort.
+    """
+    if offsets is None or "trx_count" not in offsets.measures or offsets.largest > ranking.TIE_GROUP_LIMIT:
+        return exact_positions(targets, rank_order(), position_col)
+    inner = positions_in_groups(targets, ties(), "_tp_inner", group_by=["trx_count"], largest_group=offsets.largest)
+    return inner.withColumn(
+        position_col, (F.col("trx_rank") - F.lit(1) + F.col("_tp_inner")).cast("bigint")
+    ).drop("_tp_inner")
 
 
 def top_priority(targets: DataFrame, n: int = TOP_N) -> DataFrame:

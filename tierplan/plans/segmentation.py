@@ -106,7 +106,10 @@ def tier_within_specialty(spark: SparkSession, folder: str) -> DataFrame:
 
 def sort_by_rank(spark: SparkSession, folder: str) -> DataFrame:
     """The equal-count tiered list with each row's place in TRx rank order."""
-    return seg.sort_by_rank(segment_ntile(spark, folder))
+    providers, t = _inputs(spark, folder)
+    offsets = ranking.value_offsets(providers, ["trx_count", "nrx_count"])
+    targets = seg.segment(providers, t.tier_plan(), "ntile", offsets=offsets)
+    return seg.sort_by_rank(targets, offsets=offsets)
 
 
 def filter_tier(spark: SparkSession, folder: str, tiers=None) -> DataFrame:
