@@ -91,3 +91,22 @@ def test_nrx_rounding_ties_to_even(spark):
     df = spark.createDataFrame([(75.0,), (25.0,)], "f double")
     got = [r[0] for r in df.select(C.nrx_estimate(F.col("f"))).collect()]
     assert got == [16, 6]
+
+
+def test_repeated_release_npis(spark):
+    from tierplan.operators.quality import repeated_release_npis
+
+    rows = list(ROWS)
+    rows.append(ROWS[0])  # an exact copy
+    rows.append(("Ann", "Alpha", "NY", "Neurology", 120.0, 150.0))  # re-sent with changes
+    raw = release(spark, rows)
+    # Give the re-sent row the first row's provider number.
+    raw = raw.withColumn(
+        "Prscrbr_NPI", F.when(F.col("Prscrbr_NPI") == 9000000011, F.lit(9000000001)).otherwise(F.col("Prscrbr_NPI"))
+    ).withColumn(
+        "Prscrbr_NPI", F.when(F.col("Prscrbr_NPI") == 9000000010, F.lit(9000000001)).otherwise(F.col("Prscrbr_NPI"))
+    )
+    got = {r.Prscrbr_NPI: r for r in repeated_release_npis(raw).collect()}
+    assert list(got) == [9000000001]
+    r = got[9000000001]
+    assert (r.row_count, r.distinct_rows, r.min_claims, r.max_claims, r.type_changed) == (3, 2, 100.0, 120.0, True)

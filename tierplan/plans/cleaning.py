@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierplan.config import PROVIDER_SCHEMA, SAMPLE_SEED, SAMPLE_SIZE
 from tierplan.functions import cleaning as C
 from tierplan.operators import cleaning as clean_ops
-from tierplan.operators import lookups
+from tierplan.operators import lookups, quality
 from tierplan.operators.sampling import sample_fixed_n
 from tierplan.sources.outputs import RunWriter
 from tierplan.sources.storage import new_run_folder
@@ -148,3 +148,8 @@ def sink_providers(spark: SparkSession, folder: str) -> DataFrame:
     run.write(cleaned(spark, folder), "providers", fmt="csv")
     run.commit()
     return typed_providers(run.read("providers"))
+
+
+def repeated_release_npis(spark: SparkSession, folder: str) -> DataFrame:
+    """Provider numbers sent on more than one release row, which cleaning keeps as separate rows."""
+    return quality.repeated_release_npis(_release(spark, folder)[1])
