@@ -32,7 +32,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -188,7 +187,8 @@ class ValueOffsets:
 
     ``table`` has columns (WHICH, *partition_by, VALUE, CNT, BEFORE, N): WHICH is the index
     of the measure, BEFORE the rows of the same measure and group with a greater value, N the
-    rows in the group. It is checkpointed, so later plans read it instead of re-aggregating.
+    rows in the group. The counts behind it are checkpointed, so later plans read that small
+    written table instead of scanning the input again.
     """
 
     table: DataFrame
@@ -197,15 +197,8 @@ class ValueOffsets:
     max_distinct: int
     groups: int
     totals: dict  # measure index -> row count, filled for global offsets only
-    cached: DataFrame | None = None  # the counts behind an unmaterialized table
     largest: int = 0  # rows of the most common value in any group
 
-    def release(self) -> None:
-        """Drop the cached counts behind an unmaterialized table."""
-        if self.cached is not None:
-            self.cached.unpersist()
-            self.cached = None
-
     def of(self, measure: str) -> DataFrame:
         i = self.measures.index(measure)
         return self.table.where(F.col(WHICH) == F.lit(i)).drop(WHICH)
@@ -219,16 +212,15 @@ def value_offsets(
     measures,
     partition_by=(),
     distinct_limit: int = DEFAULT_DISTINCT_LIMIT,
-    materialize: bool = True,
 ) -> ValueOffsets:
     """Count rows per distinct value of each measure (one scan) and add descending offsets.
 
-    With ``materialize`` the table is checkpointed, so plans joining it (ranks) read the
-    small written copy instead of scanning the input again. Without it the counts stay
-    cached for the caller to read a few rows from (tile cuts) and ``release``.
+    The counts are written once with ``checkpoint`` (a small table: one row per distinct
+    value); the running sums are defined over that copy and recomputed cheaply where used.
     """
     measures = tuple(measures)
     parts = list(partition_by)
+    ensure_checkpoint_dir(df.sparkSession)
     stacked = df.select(
         *parts,
         F.inline(
@@ -240,54 +232,36 @@ def value_offsets(
             )
         ),
     )
-    counts = stacked.groupBy(WHICH, *parts, VALUE).agg(F.count(F.lit(1)).alias(CNT))
-    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        per_group = counts.groupBy(WHICH, *parts).agg(
-            F.count(F.lit(1)).alias("d"), F.sum(CNT).alias("n"), F.max(CNT).alias("big")
+    counts = stacked.groupBy(WHICH, *parts, VALUE).agg(F.count(F.lit(1)).alias(CNT)).checkpoint(eager=True)
+    per_group = counts.groupBy(WHICH, *parts).agg(
+        F.count(F.lit(1)).alias("d"), F.sum(CNT).alias("n"), F.max(CNT).alias("big")
+    )
+    if parts:
+        s = per_group.agg(F.max("d").alias("d"), F.count(F.lit(1)).alias("g"), F.max("big").alias("big")).first()
+        max_distinct, groups, totals, largest = int(s.d or 0), int(s.g or 0), {}, int(s.big or 0)
+    else:
+        rows = per_group.collect()  # one row per measure
+        max_distinct = max([int(r.d) for r in rows], default=0)
+        groups = len(rows)
+        totals = {int(r[WHICH]): int(r.n) for r in rows}
+        largest = max([int(r.big) for r in rows], default=0)
+    grp = [WHICH, *parts]
+    if max_distinct <= distinct_limit:
+        earlier = Window.partitionBy(*grp).orderBy(F.col(VALUE).desc_nulls_last()).rowsBetween(
+            Window.unboundedPreceding, -1
         )
-        if parts:
-            s = per_group.agg(F.max("d").alias("d"), F.count(F.lit(1)).alias("g"), F.max("big").alias("big")).first()
-            max_distinct, groups, totals, largest = int(s.d or 0), int(s.g or 0), {}, int(s.big or 0)
-        else:
-            rows = per_group.collect()  # one row per measure
-            max_distinct = max([int(r.d) for r in rows], default=0)
-            groups = len(rows)
-            totals = {int(r[WHICH]): int(r.n) for r in rows}
-            largest = max([int(r.big) for r in rows], default=0)
-        grp = [WHICH, *parts]
-        if max_distinct <= distinct_limit:
-            earlier = Window.partitionBy(*grp).orderBy(F.col(VALUE).desc_nulls_last()).rowsBetween(
-                Window.unboundedPreceding, -1
-            )
-            table = counts.select(
-                *grp,
-                VALUE,
-                CNT,
-                F.coalesce(F.sum(CNT).over(earlier), F.lit(0)).alias(BEFORE),
-                F.sum(CNT).over(Window.partitionBy(*grp)).alias(N),
-            )
-        else:
-            table = _offsets_by_blocks(counts, grp)
-        if materialize:
-            table = table.checkpoint(eager=True)
-    except BaseException:
-        counts.unpersist()
-        raise
-    if materialize:
-        counts.unpersist()
+        table = counts.select(
+            *grp,
+            VALUE,
+            CNT,
+            F.coalesce(F.sum(CNT).over(earlier), F.lit(0)).alias(BEFORE),
+            F.sum(CNT).over(Window.partitionBy(*grp)).alias(N),
+        )
+    else:
+        table = _offsets_by_blocks(counts, grp).checkpoint(eager=True)
     for i in range(len(measures)):
         totals.setdefault(i, 0)
-    return ValueOffsets(
-        table,
-        measures,
-        tuple(parts),
-        max_distinct,
-        groups,
-        totals,
-        cached=None if materialize else counts,
-        largest=largest,
-    )
+    return ValueOffsets(table, measures, tuple(parts), max_distinct, groups, totals, largest=largest)
 
 
 def _offsets_by_blocks(counts: DataFrame, grp: list[str]) -> DataFrame:
@@ -330,7 +304,7 @@ def competition_rank(
 
     Global and without tie-breaker, like SQL ``RANK() OVER (ORDER BY measure DESC)``.
     """
-    if offsets is None or measure not in offsets.measures or offsets.partition_by or offsets.cached is not None:
+    if offsets is None or measure not in offsets.measures or offsets.partition_by:
         offsets = value_offsets(df, [measure], distinct_limit=distinct_limit)
     ranks = offsets.of(measure).select(
         F.col(VALUE).alias(measure), (F.col(BEFORE) + F.lit(1)).cast("bigint").alias(rank_col)
@@ -443,16 +417,11 @@ def assign_tiles(
         return _assign_tiles_grouped(
             df, k, method, measure, tie_breakers, list(partition_by), tile_col, rid, rid_descending, distinct_limit
         )
-    own = offsets is None or measure not in offsets.measures or bool(offsets.partition_by)
-    if own:
-        offsets = value_offsets(df, [measure], distinct_limit=distinct_limit, materialize=False)
-    try:
-        return _assign_tiles_global(
-            df, k, method, measure, tie_breakers, tile_col, offsets, rid, rid_descending, distinct_limit
-        )
-    finally:
-        if own:
-            offsets.release()
+    if offsets is None or measure not in offsets.measures or offsets.partition_by:
+        offsets = value_offsets(df, [measure], distinct_limit=distinct_limit)
+    return _assign_tiles_global(
+        df, k, method, measure, tie_breakers, tile_col, offsets, rid, rid_descending, distinct_limit
+    )
 
 
 def _assign_tiles_global(
@@ -580,7 +549,7 @@ def ordinal_position(
     inner place comes from a window partitioned by the value; otherwise every row goes
     through the balanced range-partitioned sort.
     """
-    if offsets is None or measure not in offsets.measures or offsets.partition_by or offsets.cached is not None:
+    if offsets is None or measure not in offsets.measures or offsets.partition_by:
         offsets = value_offsets(df, [measure], distinct_limit=distinct_limit)
     order = [OrderKey(measure, descending)] + ties(tie_breakers)
     if offsets.largest > TIE_GROUP_LIMIT:

@@ -88,16 +88,9 @@ def segment(
     if method not in METHODS:
         raise ValueError(f"unknown tiling method {method!r}")
     rounding = rounding or ROUNDING[method]
-    # Ranks join the offsets table, so it is written once; tiles alone only read its cuts.
-    own = offsets is None
-    if own:
-        measures = ["trx_count", "nrx_count"] if ranks else ["trx_count"]
-        offsets = value_offsets(providers, measures, materialize=ranks)
-    try:
-        out = add_tiers(providers, plan, method, offsets=offsets)
-    finally:
-        if own and not ranks:
-            offsets.release()
+    if offsets is None:
+        offsets = value_offsets(providers, ["trx_count", "nrx_count"] if ranks else ["trx_count"])
+    out = add_tiers(providers, plan, method, offsets=offsets)
     if ranks:
         out = add_ranks(out, offsets)
     if ratio:
