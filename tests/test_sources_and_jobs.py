@@ -97,6 +97,10 @@ def test_targeting_job_fails_before_writing(spark, scratch):
     with pytest.raises(InputValidationError):
         jobs.run_targeting(df, PLAN, f"{scratch}/job")
     assert not os.path.exists(f"{scratch}/job")
+    no_region = spark.createDataFrame(AWKWARD, PROVIDER_SCHEMA).drop("region")
+    with pytest.raises(InputValidationError):
+        jobs.run_targeting(no_region, PLAN, f"{scratch}/job2")
+    assert not os.path.exists(f"{scratch}/job2")
 
 
 def test_targeting_job_reports_come_from_one_tiering(spark, scratch):
@@ -126,3 +130,13 @@ def test_export_files_are_in_rank_order(spark, scratch):
                 lines = fh.read().splitlines()[1:]
             ranks += [int(line.split(",")[-6]) for line in lines if line]
     assert ranks == sorted(ranks) and len(ranks) == 15
+
+
+def test_command_line_lists_and_runs(spark, data_root, scratch, capsys):
+    from tierplan.__main__ import available, main
+
+    names = available()
+    assert {"regional_workload", "targeting_job", "segment_qcut", "clean_providers_stream"} <= set(names)
+    assert main(["--list"]) == 0
+    assert main(["group_count", f"{data_root}/sf0.001", "--out", f"{scratch}/cli"]) == 0
+    assert outputs.read_published(spark, f"{scratch}/cli", "group_count").count() > 0

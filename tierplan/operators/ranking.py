@@ -198,6 +198,7 @@ class ValueOffsets:
     groups: int
     totals: dict  # measure index -> row count, filled for global offsets only
     largest: int = 0  # rows of the most common value in any group
+    nulls: dict = None  # measure name -> rows where it is null, filled for global offsets only
 
     def of(self, measure: str) -> DataFrame:
         i = self.measures.index(measure)
@@ -234,17 +235,22 @@ def value_offsets(
     )
     counts = stacked.groupBy(WHICH, *parts, VALUE).agg(F.count(F.lit(1)).alias(CNT)).checkpoint(eager=True)
     per_group = counts.groupBy(WHICH, *parts).agg(
-        F.count(F.lit(1)).alias("d"), F.sum(CNT).alias("n"), F.max(CNT).alias("big")
+        F.count(F.lit(1)).alias("d"),
+        F.sum(CNT).alias("n"),
+        F.max(CNT).alias("big"),
+        F.coalesce(F.sum(F.when(F.col(VALUE).isNull(), F.col(CNT))), F.lit(0)).alias("nulls"),
     )
     if parts:
         s = per_group.agg(F.max("d").alias("d"), F.count(F.lit(1)).alias("g"), F.max("big").alias("big")).first()
         max_distinct, groups, totals, largest = int(s.d or 0), int(s.g or 0), {}, int(s.big or 0)
+        nulls = {}
     else:
         rows = per_group.collect()  # one row per measure
         max_distinct = max([int(r.d) for r in rows], default=0)
         groups = len(rows)
         totals = {int(r[WHICH]): int(r.n) for r in rows}
         largest = max([int(r.big) for r in rows], default=0)
+        nulls = {measures[int(r[WHICH])]: int(r.nulls) for r in rows}
     grp = [WHICH, *parts]
     if max_distinct <= distinct_limit:
         earlier = Window.partitionBy(*grp).orderBy(F.col(VALUE).desc_nulls_last()).rowsBetween(
@@ -261,7 +267,7 @@ def value_offsets(
         table = _offsets_by_blocks(counts, grp).checkpoint(eager=True)
     for i in range(len(measures)):
         totals.setdefault(i, 0)
-    return ValueOffsets(table, measures, tuple(parts), max_distinct, groups, totals, largest=largest)
+    return ValueOffsets(table, measures, tuple(parts), max_distinct, groups, totals, largest=largest, nulls=nulls)
 
 
 def _offsets_by_blocks(counts: DataFrame, grp: list[str]) -> DataFrame:

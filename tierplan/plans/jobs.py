@@ -22,7 +22,8 @@ from tierplan.operators import summaries as S
 from tierplan.sources.outputs import RunWriter, read_published
 from tierplan.sources.csv import CSV_READ_OPTIONS
 from tierplan.sources.outputs import PublishedRun
-from tierplan.sources.providers import require_valid, scan_providers
+from tierplan.operators.ranking import value_offsets
+from tierplan.sources.providers import require_columns, require_no_nulls, scan_providers
 from tierplan.sources.storage import ensure_checkpoint_dir, new_run_folder
 from tierplan.sources.tables import ProjectTables
 
@@ -73,13 +74,17 @@ def run_targeting(providers: DataFrame, plan: TierPlan, out: str, top_n: int = T
     """Validate, tier once by positional terciles, write the export and every report.
 
     Fails before writing anything when a required column is missing or a measure is null.
+    Presence is a schema check; the null counts come from the per-value counts the tiering
+    computes anyway (the null value is one of its groups), so validation costs no extra scan.
     All tables are written into one run of ``out`` and committed together.
     """
-    require_valid(providers)
+    require_columns(providers)
     providers = scan_providers(providers)
     spark = providers.sparkSession
     ensure_checkpoint_dir(spark)
-    targets = seg.segment_qcut(providers, plan).checkpoint(eager=True)
+    offsets = value_offsets(providers, ["trx_count", "nrx_count"])
+    require_no_nulls(offsets.nulls)
+    targets = seg.segment(providers, plan, "qcut", offsets=offsets).checkpoint(eager=True)
     reports = {
         "kpis": S.global_kpis(targets),
         "tier_distribution": S.tier_distribution(targets, plan),
@@ -150,8 +155,10 @@ def extract_to_targets(spark: SparkSession, folder: str) -> DataFrame:
     t = ProjectTables(spark, folder)
     run = RunWriter(spark, new_run_folder(spark, "extract_to_targets"))
     providers = _cleaned_table(t, run)
-    require_valid(providers)
-    run.write(export_order(seg.segment_qcut(providers, t.tier_plan())), "export", fmt="csv")
+    offsets = value_offsets(providers, ["trx_count", "nrx_count"])
+    require_no_nulls(offsets.nulls)
+    targets = seg.segment(providers, t.tier_plan(), "qcut", offsets=offsets)
+    run.write(export_order(targets), "export", fmt="csv")
     run.commit()
     return typed_export(run.read("export"))
 

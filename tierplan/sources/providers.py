@@ -62,6 +62,21 @@ def validation_report(
     return counts.select(F.inline(F.array(*entries)))
 
 
+def require_columns(table: DataFrame, required: tuple[str, ...] = PROVIDER_COLUMNS) -> None:
+    """Raise :class:`InputValidationError` when required columns are missing (schema only)."""
+    missing = [c for c in required if c not in table.columns]
+    if missing:
+        raise InputValidationError(f"the provider table cannot be tiered: missing {', '.join(missing)}")
+
+
+def require_no_nulls(null_counts: dict) -> None:
+    """Raise :class:`InputValidationError` when any measure has nulls."""
+    bad = {c: n for c, n in null_counts.items() if n}
+    if bad:
+        detail = ", ".join(f"{c} ({n} nulls)" for c, n in bad.items())
+        raise InputValidationError(f"the provider table cannot be tiered: {detail}")
+
+
 def require_valid(table: DataFrame, **kwargs) -> None:
     """Raise :class:`InputValidationError` when any required column blocks the job."""
     rows = validation_report(table, **kwargs).collect()
