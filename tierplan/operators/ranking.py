@@ -121,7 +121,9 @@ def exact_positions(
     """Add the 1-based place of each row in ``order`` within its ``group_by`` group.
 
     With no group the place is global. Rows equal in every key are told apart by ``rid`` (a
-    unique row id; one is made when not given), ascending unless ``rid_descending``.
+    unique row id; one is made when not given), ascending unless ``rid_descending``. A made
+    id comes from ``monotonically_increasing_id``, which is stable when ``df`` is a scan or
+    a checkpoint (narrow steps on top are fine); pass such a table, or checkpoint first.
     ``small_groups`` says the number of groups is bounded (a handful of tie groups, or one),
     so the per-partition block table may be broadcast.
     """

@@ -154,7 +154,8 @@ def sort_by_rank(targets: DataFrame, position_col: str = "position", offsets: Va
     whole list goes through the balanced range-partitioned sort.
     """
     if offsets is None or "trx_count" not in offsets.measures or offsets.largest > ranking.TIE_GROUP_LIMIT:
-        return exact_positions(targets, rank_order(), position_col)
+        # The range sort numbers rows by a row id; a checkpoint keeps those ids fixed.
+        return exact_positions(targets.checkpoint(eager=True), rank_order(), position_col)
     inner = positions_in_groups(targets, ties(), "_tp_inner", group_by=["trx_count"], largest_group=offsets.largest)
     return inner.withColumn(
         position_col, (F.col("trx_rank") - F.lit(1) + F.col("_tp_inner")).cast("bigint")

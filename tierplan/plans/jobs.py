@@ -39,10 +39,16 @@ _EXPORT_TYPES = {
 
 
 def export_order(targets: DataFrame) -> DataFrame:
-    """The export's twelve columns, rows in rank order (a distributed range sort)."""
-    return targets.select(*EXPORT_COLUMNS).orderBy(
-        F.col("trx_rank").asc_nulls_first(), F.col("hcp_id").asc_nulls_first()
-    )
+    """The export's twelve columns, rows in rank order (a distributed range sort).
+
+    A row id is the last sort key, so even a group of identical rows holding a large share
+    of the table is split across range partitions. Pass a fixed table (a scan or a
+    checkpoint), whose row ids are the same if a task is recomputed.
+    """
+    keyed = targets.withColumn("_tp_row", F.monotonically_increasing_id())
+    return keyed.orderBy(
+        F.col("trx_rank").asc_nulls_first(), F.col("hcp_id").asc_nulls_first(), F.col("_tp_row")
+    ).select(*EXPORT_COLUMNS)
 
 
 def typed_export(raw: DataFrame) -> DataFrame:
@@ -110,7 +116,9 @@ def sink_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Write the target list as the twelve-column CSV export in rank order; read it back."""
     t = ProjectTables(spark, folder)
     run = RunWriter(spark, new_run_folder(spark, "sink_targets"))
-    run.write(export_order(seg.segment_qcut(t.providers(), t.tier_plan())), "export", fmt="csv")
+    ensure_checkpoint_dir(spark)
+    targets = seg.segment_qcut(t.providers(), t.tier_plan()).checkpoint(eager=True)
+    run.write(export_order(targets), "export", fmt="csv")
     run.commit()
     return typed_export(run.read("export"))
 
@@ -157,7 +165,7 @@ def extract_to_targets(spark: SparkSession, folder: str) -> DataFrame:
     providers = _cleaned_table(t, run)
     offsets = value_offsets(providers, ["trx_count", "nrx_count"])
     require_no_nulls(offsets.nulls)
-    targets = seg.segment(providers, t.tier_plan(), "qcut", offsets=offsets)
+    targets = seg.segment(providers, t.tier_plan(), "qcut", offsets=offsets).checkpoint(eager=True)
     run.write(export_order(targets), "export", fmt="csv")
     run.commit()
     return typed_export(run.read("export"))
