@@ -110,3 +110,19 @@ def test_repeated_release_npis(spark):
     assert list(got) == [9000000001]
     r = got[9000000001]
     assert (r.row_count, r.distinct_rows, r.min_claims, r.max_claims, r.type_changed) == (3, 2, 100.0, 120.0, True)
+
+
+def test_wide_release_csv_binds_seven_columns_by_name(spark, scratch):
+    from tierplan.sources.extract import read_raw_extract_csv
+
+    path = f"{scratch}/release.csv"
+    # Invented release rows, columns in another order and with extra columns.
+    with open(path, "w") as fh:
+        fh.write("Tot_30day_Fills,Prscrbr_City,Prscrbr_Type,Prscrbr_NPI,Prscrbr_State_Abrvtn,Prscrbr_First_Name,Tot_Clms,Prscrbr_Last_Org_Name,Tot_Drug_Cst\n")
+        fh.write('150.5,"Springfield, East",Cardiology,9000000001,NY,Ann,100,"O\'Hara, Jr.",12.5\n')
+        fh.write(",Shelbyville,Neurology,9000000002,,,12.9,Beta,\n")
+    df = read_raw_extract_csv(spark, path)
+    assert df.columns == list(EXTRACT_SCHEMA.fieldNames())
+    rows = sorted(df.collect(), key=lambda r: r.Prscrbr_NPI)
+    assert tuple(rows[0]) == (9000000001, "O'Hara, Jr.", "Ann", "NY", "Cardiology", 100.0, 150.5)
+    assert tuple(rows[1]) == (9000000002, "Beta", None, None, "Neurology", 12.9, None)

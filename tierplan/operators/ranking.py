@@ -29,10 +29,11 @@ is small; its size is checked before it is broadcast or summed in one task, and
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tierplan.config import TIE_BREAKERS
@@ -235,24 +236,35 @@ def value_offsets(
             )
         ),
     )
-    counts = stacked.groupBy(WHICH, *parts, VALUE).agg(F.count(F.lit(1)).alias(CNT)).checkpoint(eager=True)
-    per_group = counts.groupBy(WHICH, *parts).agg(
-        F.count(F.lit(1)).alias("d"),
-        F.sum(CNT).alias("n"),
-        F.max(CNT).alias("big"),
-        F.coalesce(F.sum(F.when(F.col(VALUE).isNull(), F.col(CNT))), F.lit(0)).alias("nulls"),
-    )
+    aggregated = stacked.groupBy(WHICH, *parts, VALUE).agg(F.count(F.lit(1)).alias(CNT))
     if parts:
-        s = per_group.agg(F.max("d").alias("d"), F.count(F.lit(1)).alias("g"), F.max("big").alias("big")).first()
-        max_distinct, groups, totals, largest = int(s.d or 0), int(s.g or 0), {}, int(s.big or 0)
-        nulls = {}
+        counts = aggregated.checkpoint(eager=True)
+        s = (
+            counts.groupBy(WHICH, *parts)
+            .agg(F.count(F.lit(1)).alias("d"), F.max(CNT).alias("big"))
+            .agg(F.max("d").alias("d"), F.count(F.lit(1)).alias("g"), F.max("big").alias("big"))
+            .first()
+        )
+        max_distinct, groups, totals, largest, nulls = int(s.d or 0), int(s.g or 0), {}, int(s.big or 0), {}
     else:
-        rows = per_group.collect()  # one row per measure
-        max_distinct = max([int(r.d) for r in rows], default=0)
-        groups = len(rows)
-        totals = {int(r[WHICH]): int(r.n) for r in rows}
-        largest = max([int(r.big) for r in rows], default=0)
-        nulls = {measures[int(r[WHICH])]: int(r.nulls) for r in rows}
+        # Per-measure figures are observed while the counts are written: no extra pass.
+        obs = Observation(f"value_counts_{uuid.uuid4().hex}")
+        figures = []
+        for i in range(len(measures)):
+            mine = F.col(WHICH) == F.lit(i)
+            figures += [
+                F.count_if(mine).alias(f"d{i}"),
+                F.coalesce(F.sum(F.when(mine, F.col(CNT))), F.lit(0)).alias(f"n{i}"),
+                F.coalesce(F.max(F.when(mine, F.col(CNT))), F.lit(0)).alias(f"b{i}"),
+                F.coalesce(F.sum(F.when(mine & F.col(VALUE).isNull(), F.col(CNT))), F.lit(0)).alias(f"z{i}"),
+            ]
+        counts = aggregated.observe(obs, *figures).checkpoint(eager=True)
+        got = obs.get
+        max_distinct = max(int(got[f"d{i}"]) for i in range(len(measures)))
+        groups = len(measures)
+        totals = {i: int(got[f"n{i}"]) for i in range(len(measures))}
+        largest = max(int(got[f"b{i}"]) for i in range(len(measures)))
+        nulls = {m: int(got[f"z{i}"]) for i, m in enumerate(measures)}
     grp = [WHICH, *parts]
     if max_distinct <= distinct_limit:
         earlier = Window.partitionBy(*grp).orderBy(F.col(VALUE).desc_nulls_last()).rowsBetween(
