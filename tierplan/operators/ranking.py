@@ -533,16 +533,13 @@ def _assign_tiles_grouped(
     plain = rows.where(~needs).withColumn(
         tile_col, _tile_from_afters([_after(c, m, None, ascending) for c in cuts], k, method)
     )
-    straddle_sizes = [
-        F.when(F.col(f"_tp_in{i}") < F.col(f"_tp_sz{i}"), F.col(f"_tp_sz{i}")) for i in range(k - 1)
-    ]
-    largest = bounds.select(F.greatest(*straddle_sizes, F.lit(0)).alias("s")).agg(F.max("s")).first()[0] or 0
+    # No tie group is larger than the most common value of any group, already counted.
     tied = positions_in_groups(
         rows.where(needs),
         ties(tie_breakers),
         J,
         group_by=[*parts, measure],
-        largest_group=int(largest),
+        largest_group=offsets.largest,
         rid=rid,
         rid_descending=rid_descending,
         small_groups=offsets.groups <= distinct_limit,
