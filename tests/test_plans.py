@@ -11,32 +11,45 @@ def optimized(df) -> list[str]:
     return df._jdf.queryExecution().optimizedPlan().toString().splitlines()
 
 
-def _bracket_groups(text: str) -> int:
-    """Number of top-level [...] groups in a plan line."""
-    depth = groups = 0
+def _bracket_groups(text: str) -> list[str]:
+    """The top-level [...] groups of a plan line, in order."""
+    groups, depth, current = [], 0, ""
     for ch in text:
         if ch == "[":
-            groups += depth == 0
             depth += 1
+            if depth == 1:
+                current = ""
+                continue
         elif ch == "]":
             depth -= 1
+            if depth == 0:
+                groups.append(current)
+                continue
+        if depth >= 1:
+            current += ch
     return groups
 
 
+def _unpartitioned(window_line: str) -> bool:
+    """Spark prints ``Window [functions], [partition keys], [order]`` and leaves out an empty
+    group; the window is unpartitioned when no group of plain keys (no sort direction) is left."""
+    groups = _bracket_groups(window_line.split("Window ", 1)[1])[1:]
+    plain = [g for g in groups if g.strip() and " ASC" not in g and " DESC" not in g]
+    return not plain
+
+
 def windows_over_provider_rows(lines: list[str]) -> list[str]:
     """Unpartitioned windows whose input is not an aggregation (through one projection).
 
-    Spark prints a window as ``Window [functions], [partition keys], [order]`` and leaves the
-    partition group out when there is none; such a window runs in one task over all its
-    input. Windows partitioned by a key, or over rows already aggregated, are fine.
+    Such a window runs in one task over all its input. Windows partitioned by a key, or over
+    rows already aggregated, are fine.
     """
     bad = []
     for i, line in enumerate(lines):
         if "Window [" not in line:
             continue
-        unpartitioned = _bracket_groups(line.split("Window ", 1)[1]) < 3
         below = " ".join(lines[i + 1 : i + 3])
-        if unpartitioned and "Aggregate" not in below:
+        if _unpartitioned(line) and "Aggregate" not in below:
             bad.append(line.strip())
     return bad
 
