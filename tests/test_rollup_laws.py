@@ -99,3 +99,17 @@ def test_kpis_on_empty_input(spark):
     assert (k.total_hcps, k.total_trx, k.total_nrx, k.total_visits, k.estimated_reps_needed) == (0, 0, 0, 0, 0.0)
     dist = S.tier_distribution(empty, PLAN).collect()
     assert [(r.volume_tile, r.hcp_count) for r in dist] == [(1, 0), (2, 0), (3, 0)]
+
+
+def test_summaries_from_pre_aggregate_equal_row_level(targets):
+    grain = S.pre_aggregate(targets)
+    pairs = [
+        (S.global_kpis(targets), S.global_kpis(grain, weight="hcp_rows")),
+        (S.tier_distribution(targets, PLAN), S.tier_distribution(grain, PLAN, weight="hcp_rows")),
+        (S.regional_workload(targets, PLAN, "half_even"), S.regional_workload(grain, PLAN, "half_even", weight="hcp_rows")),
+        (S.specialty_summary(targets, "half_even"), S.specialty_summary(grain, "half_even", weight="hcp_rows")),
+    ]
+    for rows_level, grained in pairs:
+        assert rows_level.columns == grained.columns
+        key = lambda r: tuple((v is None, v if v is not None else 0) for v in r)
+        assert sorted(map(tuple, rows_level.collect()), key=key) == sorted(map(tuple, grained.collect()), key=key)

@@ -3,6 +3,10 @@
 Every summary is a hash aggregation with map-side partial aggregation, so a region or
 specialty holding a large share of providers adds one partial row per task to the shuffle.
 Null keys form their own group, and counts count rows (repeated rows each time).
+
+The summaries also accept a pre-aggregated list: pass ``weight`` naming a column of row
+counts, with the measure columns already summed per row (see :func:`pre_aggregate`). Counts
+then sum the weight, so several reports can share one aggregation pass over the providers.
 """
 
 from __future__ import annotations
@@ -29,8 +33,29 @@ def _mean(total: str, count: str, rounding: str, places: int = 1) -> Column:
     return half_even_quotient(total, count, places)
 
 
-def tier_count(tile: int) -> Column:
-    return F.count_if(F.col("volume_tile") == F.lit(tile))
+def rows(weight: str | None = None) -> Column:
+    """Providers in a group: rows, or the sum of a row-count column."""
+    return F.count(F.lit(1)) if weight is None else F.coalesce(F.sum(weight), F.lit(0)).cast("bigint")
+
+
+def tier_count(tile: int, weight: str | None = None) -> Column:
+    """Providers in tile ``tile``: rows, or the sum of a row-count column."""
+    if weight is None:
+        return F.count_if(F.col("volume_tile") == F.lit(tile))
+    return F.coalesce(F.sum(F.when(F.col("volume_tile") == F.lit(tile), F.col(weight))), F.lit(0)).cast("bigint")
+
+
+def pre_aggregate(targets: DataFrame, keys=("region", "specialty", "volume_tile", "priority_tier")) -> DataFrame:
+    """Rows and summed measures per (region, specialty, tile): the grain every summary needs.
+
+    Much smaller than the provider list; the result carries ``hcp_rows`` as its weight.
+    """
+    return targets.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("hcp_rows"),
+        F.sum("trx_count").alias("trx_count"),
+        F.sum("nrx_count").alias("nrx_count"),
+        F.sum("monthly_visit_target").alias("monthly_visit_target"),
+    )
 
 
 def regional_workload(
@@ -40,26 +65,29 @@ def regional_workload(
     tier_counts: bool = True,
     capacity: int = REP_CAPACITY,
     by: str = "region",
+    weight: str | None = None,
 ) -> DataFrame:
     """Per region: providers, TRx, NRx, providers per tier, visits and fractional reps."""
     aggs = [
-        F.count(F.lit(1)).alias("total_hcps"),
+        rows(weight).alias("total_hcps"),
         F.sum("trx_count").alias("total_trx_volume"),
         F.sum("nrx_count").alias("total_nrx_volume"),
     ]
     if tier_counts:
-        aggs += [tier_count(t.tile).alias(f"tier{t.tile}_hcp_count") for t in plan.tiers]
+        aggs += [tier_count(t.tile, weight).alias(f"tier{t.tile}_hcp_count") for t in plan.tiers]
     aggs.append(F.sum("monthly_visit_target").alias("total_monthly_visits_required"))
     out = targets.groupBy(by).agg(*aggs)
     return out.withColumn("estimated_reps_needed", _reps("total_monthly_visits_required", rounding, capacity))
 
 
-def specialty_summary(targets: DataFrame, rounding: str = "half_up", by: str = "specialty") -> DataFrame:
+def specialty_summary(
+    targets: DataFrame, rounding: str = "half_up", by: str = "specialty", weight: str | None = None
+) -> DataFrame:
     """Per specialty: providers, total TRx, mean TRx to one place, providers in tile 1."""
     out = targets.groupBy(by).agg(
-        F.count(F.lit(1)).alias("hcp_count"),
+        rows(weight).alias("hcp_count"),
         F.sum("trx_count").alias("total_trx"),
-        tier_count(1).alias("tier1_count"),
+        tier_count(1, weight).alias("tier1_count"),
     )
     return out.select(
         by, "hcp_count", "total_trx", _mean("total_trx", "hcp_count", rounding).alias("avg_trx_per_hcp"), "tier1_count"
@@ -109,13 +137,13 @@ def reps_needed(targets: DataFrame, capacity: int = REP_CAPACITY, by: str = "reg
     )
 
 
-def global_kpis(targets: DataFrame, capacity: int = REP_CAPACITY) -> DataFrame:
+def global_kpis(targets: DataFrame, capacity: int = REP_CAPACITY, weight: str | None = None) -> DataFrame:
     """One row: providers, TRx, NRx, visits and reps needed from total visits (half even).
 
     An aggregation without grouping always returns its one row; empty input gives zeros.
     """
     out = targets.agg(
-        F.count(F.lit(1)).alias("total_hcps"),
+        rows(weight).alias("total_hcps"),
         F.coalesce(F.sum("trx_count"), F.lit(0)).cast("bigint").alias("total_trx"),
         F.coalesce(F.sum("nrx_count"), F.lit(0)).cast("bigint").alias("total_nrx"),
         F.coalesce(F.sum("monthly_visit_target"), F.lit(0)).cast("bigint").alias("total_visits"),
@@ -123,9 +151,9 @@ def global_kpis(targets: DataFrame, capacity: int = REP_CAPACITY) -> DataFrame:
     return out.withColumn("estimated_reps_needed", reps_half_even("total_visits", capacity))
 
 
-def tier_distribution(targets: DataFrame, plan: TierPlan) -> DataFrame:
+def tier_distribution(targets: DataFrame, plan: TierPlan, weight: str | None = None) -> DataFrame:
     """Providers per tier, one row for every tier of the plan, empty tiers giving 0."""
-    counts = targets.agg(*[tier_count(t.tile).alias(f"_tp_t{t.tile}") for t in plan.tiers])
+    counts = targets.agg(*[tier_count(t.tile, weight).alias(f"_tp_t{t.tile}") for t in plan.tiers])
     rows = [
         F.struct(
             F.lit(t.tile).cast("bigint").alias("volume_tile"),

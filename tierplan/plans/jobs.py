@@ -91,12 +91,14 @@ def run_targeting(providers: DataFrame, plan: TierPlan, out: str, top_n: int = T
     offsets = value_offsets(providers, ["trx_count", "nrx_count"])
     require_no_nulls(offsets.nulls)
     targets = seg.segment(providers, plan, "qcut", offsets=offsets).checkpoint(eager=True)
+    # Four reports share one small aggregate of the target list; only the top list reads rows.
+    grain = S.pre_aggregate(targets).checkpoint(eager=True)
     reports = {
-        "kpis": S.global_kpis(targets),
-        "tier_distribution": S.tier_distribution(targets, plan),
+        "kpis": S.global_kpis(grain, weight="hcp_rows"),
+        "tier_distribution": S.tier_distribution(grain, plan, weight="hcp_rows"),
         "top_priority": seg.top_priority(targets, top_n),
-        "regions": S.regional_workload(targets, plan, rounding="half_even", tier_counts=False),
-        "specialties": S.specialty_summary(targets, rounding="half_even"),
+        "regions": S.regional_workload(grain, plan, rounding="half_even", tier_counts=False, weight="hcp_rows"),
+        "specialties": S.specialty_summary(grain, rounding="half_even", weight="hcp_rows"),
     }
     run = RunWriter(spark, out)
     run.write(export_order(targets), "export", fmt="csv")
