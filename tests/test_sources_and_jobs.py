@@ -140,3 +140,15 @@ def test_command_line_lists_and_runs(spark, data_root, scratch, capsys):
     assert main(["--list"]) == 0
     assert main(["group_count", f"{data_root}/sf0.001", "--out", f"{scratch}/cli"]) == 0
     assert outputs.read_published(spark, f"{scratch}/cli", "group_count").count() > 0
+
+
+def test_tier_report_outputs_agree_with_one_tiering(spark):
+    from tierplan.operators import summaries as S
+
+    df = spark.createDataFrame(AWKWARD * 4, PROVIDER_SCHEMA)
+    report = jobs.tier_report(df, PLAN)
+    key = lambda r: tuple((v is None, v if v is not None else 0) for v in r)
+    expect_regions = S.regional_workload(report.targets, PLAN, rounding="half_up")
+    assert sorted(map(tuple, report.regions.collect()), key=key) == sorted(map(tuple, expect_regions.collect()), key=key)
+    expect_specs = S.specialty_summary(report.targets, rounding="half_up")
+    assert sorted(map(tuple, report.specialties.collect()), key=key) == sorted(map(tuple, expect_specs.collect()), key=key)

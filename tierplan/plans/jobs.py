@@ -136,10 +136,11 @@ def tier_report(providers: DataFrame, plan: TierPlan) -> TierReport:
     """The tiered list, regional roll-up and specialty summary from a single tiering."""
     ensure_checkpoint_dir(providers.sparkSession)
     targets = seg.segment_ntile(providers, plan).checkpoint(eager=True)
+    grain = S.pre_aggregate(targets).checkpoint(eager=True)
     return TierReport(
         targets=targets,
-        regions=S.regional_workload(targets, plan, rounding="half_up"),
-        specialties=S.specialty_summary(targets, rounding="half_up"),
+        regions=S.regional_workload(grain, plan, rounding="half_up", weight="hcp_rows"),
+        specialties=S.specialty_summary(grain, rounding="half_up", weight="hcp_rows"),
     )
 
 
