@@ -73,12 +73,3 @@ class TierPlan:
         """Monthly visit target for a tile, as bigint."""
         tile = F.col(tile) if isinstance(tile, str) else tile
         return self._case(tile, [t.monthly_visits for t in self.tiers]).cast("bigint")
-
-    def tile_of_label(self, label: Column | str = "priority_tier") -> Column:
-        """Tile number for a label; null for an unknown label."""
-        label = F.col(label) if isinstance(label, str) else label
-        expr = None
-        for tier in self.tiers:
-            cond = label == F.lit(tier.label)
-            expr = F.when(cond, F.lit(tier.tile)) if expr is None else expr.when(cond, F.lit(tier.tile))
-        return expr.cast("bigint")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierplan.config import DEFAULT_REGION, EXTRACT_COLUMNS, PROVIDER_COLUMNS
+from tierplan.config import DEFAULT_REGION, EXTRACT_COLUMNS
 from tierplan.functions.cleaning import (
     clamp_nrx,
     display_name,
@@ -110,7 +110,3 @@ def default_region_states(raw: DataFrame, state_regions: DataFrame, specialty_ma
     return unmatched.groupBy(F.col("Prscrbr_State_Abrvtn").alias("state")).agg(
         F.count(F.lit(1)).alias("hcp_count"), F.sum(truncate_claims("Tot_Clms")).alias("total_trx")
     )
-
-
-def provider_columns() -> tuple[str, ...]:
-    return PROVIDER_COLUMNS
