@@ -41,12 +41,8 @@ class TierPlan:
         The table is a handful of configuration rows; it is checked to be small before it is
         brought to the driver.
         """
-        rows = (
-            table.select("volume_tile", "priority_tier", "monthly_visit_target")
-            .orderBy("volume_tile")
-            .limit(MAX_TIERS + 1)
-            .collect()
-        )
+        rows = table.select("volume_tile", "priority_tier", "monthly_visit_target").limit(MAX_TIERS + 1).collect()
+        rows = sorted(rows, key=lambda r: (r.volume_tile is None, r.volume_tile or 0))
         if not rows:
             raise ValueError("the tier plan table is empty")
         if len(rows) > MAX_TIERS:
