@@ -1,7 +1,7 @@
 """Approximate statistics for threshold setting and data profiling.
 
-All are mergeable sketches (HyperLogLog++ and quantile summaries) computed with partial
-aggregation, so a hot key costs one sketch per task and nothing is sorted globally.
+All are mergeable sketches (HLL and quantile summaries) computed with partial aggregation,
+so a hot key costs one sketch per task and nothing is sorted globally.
 """
 
 from __future__ import annotations
@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 
 
 def distinct_per_group(
-    df: DataFrame, key: str = "Prscrbr_State_Abrvtn", value: str = "Prscrbr_NPI", rsd: float = 0.01
+    df: DataFrame, key: str = "Prscrbr_State_Abrvtn", value: str = "Prscrbr_NPI", lg_k: int = 14
 ) -> DataFrame:
     """Exact rows and approximate distinct ``value`` per group.
 
-    The estimate is capped at the group's row count, which the exact distinct count can never
-    exceed.
+    The estimate is an HLL sketch with 2^lg_k buckets (relative standard error about
+    1.04 / sqrt(2^lg_k), 0.8% at the default). Sketches are merged across tasks, so a hot
+    group costs one sketch per task. The estimate is capped at the group's row count, which
+    the exact distinct count can never exceed.
     """
     out = df.groupBy(F.col(key).alias("state")).agg(
-        F.count(F.lit(1)).alias("row_count"), F.approx_count_distinct(value, rsd).alias("_tp_est")
+        F.count(F.lit(1)).alias("row_count"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value), lg_k)).alias("_tp_est"),
     )
     return out.select("state", "row_count", F.least(F.col("_tp_est"), F.col("row_count")).alias("distinct_npis"))
 
