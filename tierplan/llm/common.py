@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierplan.sources.storage import new_run_folder
@@ -164,3 +164,30 @@ def link_within_groups(
         .groupBy("bin")
         .applyInPandas(work, "src long, dst long")
     )
+
+
+def maybe_among(values: DataFrame, bits: int = 1 << 23) -> Callable[[Column], Column]:
+    """A test whether a 64-bit value may be in the one column of ``values``.
+
+    It never says no to a value that is there. Use it to spare rows of a wide table the way to
+    a join that would drop them. It is a bitmap of ``bits`` bits whatever the size of ``values``
+    (1 MB), so with very many values it lets more through, and the join still decides.
+    """
+    name = values.columns[0]
+    place = F.pmod(F.col(name), F.lit(bits))
+    words = (
+        values.select(F.floor(place / 32).alias("word"), F.pmod(place, F.lit(32)).cast("int").alias("bit"))
+        .groupBy("word")
+        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("set"))
+        .toPandas()
+    )
+    table = np.zeros(bits // 32, np.int64)
+    table[words["word"].to_numpy(np.int64)] = words["set"].to_numpy(np.int64)
+    table = table.astype(np.uint32)
+
+    def test(value: pd.Series) -> pd.Series:
+        at = value.fillna(0).to_numpy(np.int64) % bits
+        return pd.Series((table[at // 32] >> (at % 32).astype(np.uint32) & 1).astype(bool))
+
+    test.__annotations__ = {"value": pd.Series, "return": pd.Series}
+    return F.pandas_udf(test, "boolean")

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierplan.llm.common import Memo, connected_components, link_within_groups, stage, star_links, words_of
+from tierplan.llm.common import Memo, connected_components, link_within_groups, maybe_among, stage, star_links, words_of
 
 #: MinHash values in a band, and bands in each of the two collections. Two documents whose
 #: sets agree by 0.85 share a table with a probability of 0.9994, by 0.9 of over 0.99999.
@@ -66,15 +66,14 @@ def band_values(shingles: np.ndarray) -> np.ndarray:
 def _signatures(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         rows = []
-        for doc_id, text in zip(frame["doc_id"], frame["text"]):
+        for text in frame["text"]:
             shingles = shingle_set(text)
-            rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None))
-        yield pd.DataFrame({"doc_id": frame["doc_id"], "n_shingles": [r[0] for r in rows], "content": [r[1] for r in rows]})
-
-
-def _bands(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        yield pd.DataFrame({"node": frame["node"], "bands": [band_values(shingle_set(t)) for t in frame["text"]]})
+            if len(shingles):
+                rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), band_values(shingles)))
+            else:
+                rows.append((0, None, None))
+        columns = pd.DataFrame(rows, columns=["n_shingles", "content", "bands"], index=frame.index)
+        yield pd.concat([frame[["doc_id"]], columns], axis=1)
 
 
 def _sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -126,12 +125,12 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     and ``kept`` (true for that document alone).
 
     A null text counts as empty, and texts without words are linked with nothing. Rows that
-    share a doc_id count as one document. A row without doc_id gets the group of its exact
-    copies; it is kept if that group has no doc_id at all.
+    share a doc_id are kept or not by their own texts. A row without doc_id gets the group of its
+    exact copies; it is kept if that group has no doc_id at all.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
     signatures = stage(
-        documents.mapInPandas(_signatures, "doc_id long, n_shingles long, content binary"), "signatures"
+        documents.mapInPandas(_signatures, "doc_id long, n_shingles long, content binary, bands array<long>"), "signatures"
     )
     # Exact copies go on as one document, their smallest doc_id.
     contents = stage(
@@ -140,28 +139,27 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
         .agg(F.min("doc_id").alias("node")),
         "contents",
     )
-    nodes = contents.select("node").distinct()
-    texts = documents.withColumnRenamed("doc_id", "node").join(nodes, "node", "left_semi")
-    bands = stage(
-        texts.where(F.col("text").isNotNull() & F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-        .mapInPandas(_bands, "node long, bands array<long>")
-        .select("node", F.posexplode("bands").alias("band", "value")),
-        "bands",
+    bands = (
+        signatures.select("content", F.col("doc_id").alias("node"), "bands")
+        .join(contents, ["content", "node"], "left_semi")
+        .select("node", F.posexplode("bands").alias("band", "value"))
     )
+    bands = stage(bands, "bands")
     met = bands.groupBy("band", "value").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b")
     shared = stage(bands.join(met.select("band", "value"), ["band", "value"]), "shared_bands")
     first = shared.where(F.col("band") < BANDS).select("node", F.col("band").alias("i"), F.col("value").alias("x"))
     second = shared.where(F.col("band") >= BANDS).select("node", F.col("band").alias("j"), F.col("value").alias("y"))
     tables = first.join(second, "node").select("node", F.xxhash64("i", "x", "j", "y").alias("table_key"))
-    groups = connected_components(star_links(stage(tables, "tables"), ["table_key"], "node"))
+    groups = stage(connected_components(star_links(stage(tables, "tables"), ["table_key"], "node")), "groups")
     members = (
-        documents.join(groups, documents.doc_id == groups.node)
+        documents.where(maybe_among(groups.select("node"))("doc_id"))
+        .join(groups, documents.doc_id == groups.node)
         .select(F.col("component").alias("grp"), "node", "text")
         .mapInPandas(_sets, "grp long, node long, payload binary")
     )
     components = connected_components(link_within_groups(members, overlap_links(percent)))
     result = (
-        signatures.join(contents, "content", "left")
+        signatures.drop("bands").join(contents, "content", "left")
         .join(components, "node", "left")
         .withColumn("component_id", F.coalesce("component", "node", "doc_id"))
     )
@@ -171,3 +169,13 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
         "component_id",
         F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()).alias("kept"),
     )
+
+
+def drop_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
+    """The documents that stay when each group of near duplicates keeps one.
+
+    Rows without doc_id stay unless a copy with one does; rows that share a doc_id and stay are
+    all returned. Columns are those of ``documents``.
+    """
+    kept = near_duplicate_groups(documents, percent).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
+    return documents.join(kept, documents.doc_id.eqNullSafe(kept["_kept"]), "left_semi")
