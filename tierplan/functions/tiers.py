@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from tierplan.config import DEFAULT_TIERS, Tier
 
-# A tier plan is configuration, one row per tile; anything longer is not a tier plan.
-MAX_TIERS = 1000
-
 
 @dataclass(frozen=True)
 class TierPlan:
@@ -38,15 +35,13 @@ class TierPlan:
     def from_table(cls, table: DataFrame) -> "TierPlan":
         """Read a (volume_tile, priority_tier, monthly_visit_target) table.
 
-        The table is a handful of configuration rows; it is checked to be small before it is
-        brought to the driver.
+        The table is configuration with one row per tile, so it has as many rows as there are
+        tiles to cut.
         """
-        rows = table.select("volume_tile", "priority_tier", "monthly_visit_target").limit(MAX_TIERS + 1).collect()
+        rows = table.select("volume_tile", "priority_tier", "monthly_visit_target").collect()
         rows = sorted(rows, key=lambda r: (r.volume_tile is None, r.volume_tile or 0))
         if not rows:
             raise ValueError("the tier plan table is empty")
-        if len(rows) > MAX_TIERS:
-            raise ValueError(f"the tier plan has more than {MAX_TIERS} rows")
         tiles = [int(r.volume_tile) for r in rows]
         if tiles != list(range(1, len(rows) + 1)):
             raise ValueError(f"tier plan tiles must run 1..k without gaps, got {tiles}")

@@ -26,6 +26,7 @@ from tierplan.config import (
 from tierplan.functions.rounding import ratio_half_even, ratio_half_up
 from tierplan.functions.tiers import TierPlan
 from tierplan.operators import ranking
+from tierplan.sources.providers import require_no_nulls
 from tierplan.operators.ranking import (
     OrderKey,
     ValueOffsets,
@@ -64,9 +65,13 @@ def add_tiers(
     method: str = "ntile",
     offsets: ValueOffsets | None = None,
     partition_by=(),
+    k: int | None = None,
 ) -> DataFrame:
-    """volume_tile, priority_tier and monthly_visit_target by the chosen rule."""
-    tiled = assign_tiles(df, plan.k, method, offsets=offsets, partition_by=partition_by)
+    """volume_tile, priority_tier and monthly_visit_target by the chosen rule.
+
+    There are as many tiles as the plan has tiers, unless ``k`` says otherwise.
+    """
+    tiled = assign_tiles(df, k or plan.k, method, offsets=offsets, partition_by=partition_by)
     return tiled.withColumn("priority_tier", plan.label()).withColumn("monthly_visit_target", plan.visits())
 
 
@@ -90,6 +95,7 @@ def segment(
     rounding = rounding or ROUNDING[method]
     if offsets is None:
         offsets = value_offsets(providers, ["trx_count", "nrx_count"] if ranks else ["trx_count"])
+    require_no_nulls(offsets.nulls)
     out = add_tiers(providers, plan, method, offsets=offsets)
     if ranks:
         out = add_ranks(out, offsets)
@@ -116,9 +122,16 @@ def tiers_only(providers: DataFrame, plan: TierPlan, method: str = "ntile") -> D
     return segment(providers, plan, method, ranks=False, ratio=False)
 
 
-def tier_within_specialty(providers: DataFrame, plan: TierPlan, by: str = "specialty") -> DataFrame:
+def require_volumes(providers: DataFrame) -> None:
+    """Raise when any TRx is null; the scan reads one column and pushes the filter down."""
+    if not providers.where(F.col("trx_count").isNull()).select("trx_count").isEmpty():
+        require_no_nulls({"trx_count": providers.where(F.col("trx_count").isNull()).count()})
+
+
+def tier_within_specialty(providers: DataFrame, plan: TierPlan, by: str = "specialty", k: int | None = None) -> DataFrame:
     """Equal-count tiles computed inside each value of ``by`` (null is its own group)."""
-    return add_tiers(providers, plan, "ntile", partition_by=[by]).select(
+    require_volumes(providers)
+    return add_tiers(providers, plan, "ntile", partition_by=[by], k=k).select(
         *providers.columns, "volume_tile", "priority_tier", "monthly_visit_target"
     )
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierplan.config import PROVIDER_SCHEMA, SAMPLE_SEED, SAMPLE_SIZE
+from tierplan.config import DEFAULT_REGION, PROVIDER_SCHEMA, SAMPLE_SEED, SAMPLE_SIZE
 from tierplan.functions import cleaning as C
 from tierplan.operators import cleaning as clean_ops
 from tierplan.operators import lookups, quality
 from tierplan.operators.sampling import sample_fixed_n
 from tierplan.sources.outputs import RunWriter
-from tierplan.sources.storage import new_run_folder
+from tierplan.sources.storage import output_folder
 from tierplan.sources.tables import ProjectTables
 
 
@@ -36,10 +36,10 @@ def scan_raw_extract(spark: SparkSession, folder: str) -> DataFrame:
     return _release(spark, folder)[1]
 
 
-def map_region(spark: SparkSession, folder: str) -> DataFrame:
-    """Each release row's state code and its sales region, South for anything unlisted."""
+def map_region(spark: SparkSession, folder: str, default: str = DEFAULT_REGION) -> DataFrame:
+    """Each release row's state code and its sales region, ``default`` for anything unlisted."""
     t, raw = _release(spark, folder)
-    return lookups.map_region(raw, t.state_regions()).select("Prscrbr_NPI", "Prscrbr_State_Abrvtn", "region")
+    return lookups.map_region(raw, t.state_regions(), default=default).select("Prscrbr_NPI", "Prscrbr_State_Abrvtn", "region")
 
 
 def map_specialty(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,37 +114,36 @@ def default_region_states(spark: SparkSession, folder: str) -> DataFrame:
     return clean_ops.default_region_states(raw, t.state_regions(), t.specialty_map())
 
 
-def clean_providers(spark: SparkSession, folder: str) -> DataFrame:
+def clean_providers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Clean the release, write the provider table as a new complete run, return it read back."""
-    run = RunWriter(spark, new_run_folder(spark, "clean_providers"))
+    run = RunWriter(spark, output_folder(spark, folder, "clean_providers", out))
     run.write(cleaned(spark, folder), "providers")
     run.commit()
     return run.read("providers")
 
 
 def clean_providers_sampled(
-    spark: SparkSession, folder: str, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED
+    spark: SparkSession, folder: str, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED, out: str | None = None
 ) -> DataFrame:
     """The cleaning job with its repeatable fixed-size sample, written and read back."""
-    run = RunWriter(spark, new_run_folder(spark, "clean_providers_sampled"))
+    run = RunWriter(spark, output_folder(spark, folder, "clean_providers_sampled", out))
     run.write(sample_fixed_n(cleaned(spark, folder), n, seed), "providers")
     run.commit()
     return run.read("providers")
 
 
-def rejected_extract_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the cleaned table and, beside it, the rows cleaning dropped with the reason."""
+def rejected_extract_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish the rows that cleaning drops, each with the reason."""
     t, raw = _release(spark, folder)
-    run = RunWriter(spark, new_run_folder(spark, "rejected_extract_rows"))
-    run.write(clean_ops.clean_release(raw, t.state_regions(), t.specialty_map()), "providers")
+    run = RunWriter(spark, output_folder(spark, folder, "rejected_extract_rows", out))
     run.write(clean_ops.rejected_rows(raw, t.specialty_map()), "rejected")
     run.commit()
     return run.read("rejected")
 
 
-def sink_providers(spark: SparkSession, folder: str) -> DataFrame:
+def sink_providers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the cleaned provider table as headed CSV and return it read back by the header."""
-    run = RunWriter(spark, new_run_folder(spark, "sink_providers"))
+    run = RunWriter(spark, output_folder(spark, folder, "sink_providers", out))
     run.write(cleaned(spark, folder), "providers", fmt="csv")
     run.commit()
     return typed_providers(run.read("providers"))

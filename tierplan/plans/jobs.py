@@ -24,7 +24,7 @@ from tierplan.sources.csv import CSV_READ_OPTIONS
 from tierplan.sources.outputs import PublishedRun
 from tierplan.operators.ranking import value_offsets
 from tierplan.sources.providers import require_columns, require_no_nulls, scan_providers
-from tierplan.sources.storage import ensure_checkpoint_dir, new_run_folder
+from tierplan.sources.storage import ensure_checkpoint_dir, output_folder
 from tierplan.sources.tables import ProjectTables
 
 _EXPORT_TYPES = {
@@ -107,17 +107,17 @@ def run_targeting(providers: DataFrame, plan: TierPlan, out: str, top_n: int = T
     return TargetingResult(targets=targets, run=run.commit(), **reports)
 
 
-def targeting_job(spark: SparkSession, folder: str) -> DataFrame:
+def targeting_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The segmentation job end to end; returns the written export read back."""
     t = ProjectTables(spark, folder)
-    out = new_run_folder(spark, "targeting_job")
+    out = output_folder(spark, folder, "targeting_job", out)
     return run_targeting(t.read("hcp_prescriptions"), t.tier_plan(), out).export()
 
 
-def sink_targets(spark: SparkSession, folder: str) -> DataFrame:
+def sink_targets(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the target list as the twelve-column CSV export in rank order; read it back."""
     t = ProjectTables(spark, folder)
-    run = RunWriter(spark, new_run_folder(spark, "sink_targets"))
+    run = RunWriter(spark, output_folder(spark, folder, "sink_targets", out))
     ensure_checkpoint_dir(spark)
     targets = seg.segment_qcut(t.providers(), t.tier_plan()).checkpoint(eager=True)
     run.write(export_order(targets), "export", fmt="csv")
@@ -144,11 +144,11 @@ def tier_report(providers: DataFrame, plan: TierPlan) -> TierReport:
     )
 
 
-def sql_tier_report(spark: SparkSession, folder: str) -> DataFrame:
+def sql_tier_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The three-statement report as one job; publishes the roll-ups, returns the list."""
     t = ProjectTables(spark, folder)
     report = tier_report(t.providers(), t.tier_plan())
-    run = RunWriter(spark, new_run_folder(spark, "sql_tier_report"))
+    run = RunWriter(spark, output_folder(spark, folder, "sql_tier_report", out))
     run.write(report.regions, "regions")
     run.write(report.specialties, "specialties")
     run.commit()
@@ -161,10 +161,10 @@ def _cleaned_table(t: ProjectTables, run: RunWriter) -> DataFrame:
     return run.read("providers").select(*PROVIDER_COLUMNS)
 
 
-def extract_to_targets(spark: SparkSession, folder: str) -> DataFrame:
+def extract_to_targets(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """From the raw release to the target export: clean, validate, tier, publish."""
     t = ProjectTables(spark, folder)
-    run = RunWriter(spark, new_run_folder(spark, "extract_to_targets"))
+    run = RunWriter(spark, output_folder(spark, folder, "extract_to_targets", out))
     providers = _cleaned_table(t, run)
     offsets = value_offsets(providers, ["trx_count", "nrx_count"])
     require_no_nulls(offsets.nulls)
@@ -174,11 +174,11 @@ def extract_to_targets(spark: SparkSession, folder: str) -> DataFrame:
     return typed_export(run.read("export"))
 
 
-def extract_to_regional_reps(spark: SparkSession, folder: str) -> DataFrame:
+def extract_to_regional_reps(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """From the raw release to reps needed per region on equal-count tiers."""
     t = ProjectTables(spark, folder)
     plan = t.tier_plan()
-    run = RunWriter(spark, new_run_folder(spark, "extract_to_regional_reps"))
+    run = RunWriter(spark, output_folder(spark, folder, "extract_to_regional_reps", out))
     providers = _cleaned_table(t, run)
     run.commit()
     targets = seg.tiers_only(providers, plan, "ntile")

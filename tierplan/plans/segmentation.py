@@ -98,10 +98,10 @@ def ratio_half_even(spark: SparkSession, folder: str) -> DataFrame:
     return providers.select("hcp_id", "trx_count", "nrx_count", half_even_ratio().alias("nrx_to_trx_ratio"))
 
 
-def tier_within_specialty(spark: SparkSession, folder: str) -> DataFrame:
+def tier_within_specialty(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """Equal-count tiers computed inside each specialty."""
     providers, t = _inputs(spark, folder)
-    return seg.tier_within_specialty(providers.select(*PROVIDER_COLUMNS), t.tier_plan())
+    return seg.tier_within_specialty(providers.select(*PROVIDER_COLUMNS), t.tier_plan(), k=k)
 
 
 def sort_by_rank(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,3 +164,22 @@ def tier_method_diff(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     return both.groupBy("ntile_tile", "qcut_tile").agg(
         F.count(F.lit(1)).alias("hcp_count"), F.sum("trx_count").alias("total_trx")
     )
+
+
+def tier_stability(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """How many providers change their equal-count tile between two releases of the table."""
+    t = ProjectTables(spark, folder)
+    releases = (t.providers(), t.read("hcp_prescriptions_next").select(*PROVIDER_COLUMNS))
+    for release in releases:
+        seg.require_volumes(release)
+    before, after = (
+        ranking.assign_tiles(release, k, "ntile").groupBy("hcp_id").agg(F.min("volume_tile").alias(name))
+        for release, name in zip(releases, ("before", "after"))
+    )
+    changes = before.join(after, "hcp_id").agg(
+        F.count("*").alias("hcp_count"),
+        F.count_if(F.col("after") < F.col("before")).alias("raised_count"),
+        F.count_if(F.col("after") > F.col("before")).alias("lowered_count"),
+    )
+    changed = (F.col("raised_count") + F.col("lowered_count")).cast("double")
+    return changes.withColumn("changed_share", F.when(F.col("hcp_count") > 0, changed / F.col("hcp_count")))

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierplan.sources.storage import new_run_folder
+from tierplan.sources.storage import output_folder
 from tierplan.sources.tables import ProjectTables
 from tierplan.streaming.cleaning import start_cleaning_stream
 from tierplan.streaming.regional import latest_totals, start_regional_stream
 
 
-def clean_providers_stream(spark: SparkSession, folder: str) -> DataFrame:
+def clean_providers_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Clean the release as a stream; returns the provider table the stream appended."""
     t = ProjectTables(spark, folder)
-    out = new_run_folder(spark, "clean_providers_stream")
+    out = output_folder(spark, folder, "clean_providers_stream", out)
     streams = start_cleaning_stream(
         spark, t.stream_path("prescriber_extract"), t.state_regions(), t.specialty_map(), out
     )
@@ -21,9 +21,9 @@ def clean_providers_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/providers")
 
 
-def regional_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
+def regional_volume_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Running per-region totals over the provider table read as a stream."""
     t = ProjectTables(spark, folder)
-    out = new_run_folder(spark, "regional_volume_stream")
+    out = output_folder(spark, folder, "regional_volume_stream", out)
     start_regional_stream(spark, t.stream_path("hcp_prescriptions"), out).awaitTermination()
     return latest_totals(spark, out)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierplan.config import PROVIDER_COLUMNS, REP_CAPACITY
 from tierplan.functions.rounding import reps_half_up
+from tierplan.functions.tiers import TierPlan
 from tierplan.operators import ranking
 from tierplan.operators import segmentation as seg
 from tierplan.operators import summaries as S
@@ -33,7 +34,7 @@ def regional_workload_qcut(spark: SparkSession, folder: str) -> DataFrame:
 
 def specialty_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per specialty: providers, TRx, mean TRx (half up) and tile-1 providers, global tiles."""
-    targets, _ = _tiered(spark, folder, "ntile")
+    targets = seg.tiers_only(ProjectTables(spark, folder).providers(), TierPlan())
     return S.specialty_summary(targets, rounding="half_up")
 
 
@@ -85,7 +86,7 @@ def tier_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def share_of_total(spark: SparkSession, folder: str) -> DataFrame:
     """Specialty summary with each specialty's share of providers, TRx and tile 1."""
-    targets, _ = _tiered(spark, folder, "ntile")
+    targets = seg.tiers_only(ProjectTables(spark, folder).providers(), TierPlan())
     return S.share_of_total(S.specialty_summary(targets, rounding="half_up"))
 
 
@@ -146,3 +147,12 @@ def sort_by_volume(spark: SparkSession, folder: str) -> DataFrame:
     # One row per region: the numbering runs over the summary, not over providers.
     order = Window.orderBy(F.col("total_trx_volume").desc(), F.col("region").asc_nulls_last())
     return summary.withColumn("position", F.row_number().over(order).cast("bigint"))
+
+
+def region_tier_reps_within_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region: providers, volumes, tier mix, visits and reps when each region has its own tiers."""
+    t = ProjectTables(spark, folder)
+    plan = t.tier_plan()
+    providers = t.providers()
+    targets = seg.tier_within_specialty(providers.select(*PROVIDER_COLUMNS), plan, by="region", k=3)
+    return S.regional_workload(targets, plan, rounding="half_up")

@@ -9,7 +9,7 @@ from tierplan.sources.providers import (
     validation_report,
 )
 from tierplan.sources.tables import ProjectTables
-from tierplan.sources.storage import ensure_checkpoint_dir, new_run_folder
+from tierplan.sources.storage import ensure_checkpoint_dir, new_run_folder, output_folder
 
 __all__ = [
     "InputValidationError",
@@ -19,6 +19,7 @@ __all__ = [
     "ensure_checkpoint_dir",
     "latest_run",
     "new_run_folder",
+    "output_folder",
     "publish",
     "read_published",
     "require_valid",

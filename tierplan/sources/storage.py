@@ -7,6 +7,7 @@ in ``spark.checkpoint.dir``. The setting is read from the session; only when it
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import tempfile
 import uuid
@@ -25,6 +26,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="tierplan-checkpoints-")
         log.warning("spark.checkpoint.dir is unset; using %s for this session", configured)
     sc.setCheckpointDir(configured)
@@ -41,3 +44,15 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint folder for one run of one job."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/tierplan/{purpose}/{new_run_id()}"
+
+
+def output_folder(spark: SparkSession, folder: str, job: str, out: str | None = None) -> str:
+    """Where a job publishes its tables: ``out``, or a fixed place for this job and input folder.
+
+    The fixed place is under the session's warehouse, not under the checkpoint folder, so a rerun
+    finds and replaces what an earlier application published, and a stream its progress.
+    """
+    if out:
+        return out.rstrip("/")
+    source = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tierplan/{job}/{source}"
