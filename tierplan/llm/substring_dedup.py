@@ -166,7 +166,9 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         .where("n > 1")
         .select("bucket", (F.col("a") == F.col("b")).alias("alike"))
     )
-    shared = stage(found.join(buckets, "bucket"), "shared_anchors")
+    buckets = stage(buckets, "shared_buckets")
+    among = maybe_among(buckets.select("bucket"), 1 << 26)
+    shared = stage(found.where(among("bucket")).join(buckets, "bucket"), "shared_anchors")
     # Where members differ, one of each kind stands for all that are like it.
     kinds = stage(
         shared.where("NOT alike")
@@ -182,14 +184,16 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     ranges = stage(ranges, "ranges")
     strings = stage(
         texts.where(maybe_among(ranges.select("row"))("row"))
-        .dropDuplicates(["row"])
         .join(ranges, "row")
         .select("row", "text", "ranges")
         .mapInPandas(_string_rows, "value long, row long, start long, times long"),
         "strings",
     )
+    # A text that comes twice as a whole has ranges that count twice already.
     repeated = strings.groupBy("value").agg(F.sum("times").alias("n")).where("n > 1").select("value")
-    single = strings.where("times = 1").join(repeated, "value").select("row", F.col("start").alias("first"), F.col("start").alias("last"))
+    repeated = stage(repeated, "repeated_strings")
+    among = maybe_among(repeated, 1 << 26)
+    single = strings.where("times = 1").where(among("value")).join(repeated, "value").select("row", F.col("start").alias("first"), F.col("start").alias("last"))
     several = kinds.where("times > 1").select("bucket", "around")
     whole = shared.where("alike").select("row", "first", "last").union(
         shared.where("NOT alike").join(several, ["bucket", "around"]).select("row", "first", "last")
