@@ -192,7 +192,12 @@ def plan_packing(counts: np.ndarray, capacity: int, rounds: int = 1500, choice:
                 offset += length
             sequence += times
     table = np.array(sorted(runs), np.int64).reshape(-1, 4).T
-    return PackingPlan(*table, sequences=sequence)
+    plan = PackingPlan(*table, sequences=sequence)
+    if not rounds:
+        return plan
+    # Where long pieces need all the short ones, the program can spend these too early; then best
+    # fit from the start does better.
+    return min(plan, plan_packing(counts, capacity, 0), key=lambda p: p.sequences)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
