@@ -113,6 +113,7 @@ def link_within_groups(
     link: Callable[[np.ndarray, list], Iterator[tuple[int, int]]],
     block: int = 256,
     bin_bytes: int = 8 << 20,
+    bin_pairs: int = 200_000,
 ) -> DataFrame:
     """Compare the members of each group with one another and return the links found.
 
@@ -122,7 +123,8 @@ def link_within_groups(
 
     A group beyond ``block`` members is cut into blocks by a hash, and every two blocks meet in
     a piece of work of their own. So each pair meets at least once, no task ever holds a whole
-    large group, and no pair becomes a row unless it is a link. Small groups share a task.
+    large group, and no pair becomes a row unless it is a link. Small groups share a task, up to
+    about ``bin_bytes`` of payload and ``bin_pairs`` comparisons.
     """
     members = stage(members, "members")
     sizes = members.groupBy("grp").agg(F.count("*").alias("n"))
@@ -150,7 +152,8 @@ def link_within_groups(
         .first()[0]
         or 0
     )
-    bins = int(total // bin_bytes) + 1
+    pairs = sizes.agg(F.sum(F.col("n").cast("double") * F.col("n") / 2)).first()[0] or 0
+    bins = int(max(total / bin_bytes, pairs / bin_pairs)) + 1
 
     def work(frame: pd.DataFrame) -> pd.DataFrame:
         found: list[tuple[int, int]] = []
@@ -161,6 +164,7 @@ def link_within_groups(
 
     return (
         dealt.withColumn("bin", F.pmod(F.xxhash64("grp", "p", "q"), F.lit(bins)))
+        .repartition(bins, "bin")  # a stated number, since few bytes can mean many comparisons
         .groupBy("bin")
         .applyInPandas(work, "src long, dst long")
     )
