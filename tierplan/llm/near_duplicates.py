@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from tierplan.llm.common import Memo, connected_components, link_within_groups, maybe_among, stage, star_links, words_of
 
 #: MinHash values in a band, and bands in each of the two collections. Two documents whose
-#: sets agree by 0.85 share a table with a probability of 0.9994, by 0.9 of over 0.99999.
+#: sets agree by 0.8 share a table with a probability of 0.9993, by 0.85 of over 0.9999.
 BAND_ROWS = 5
-BANDS = 14
+BANDS = 20
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FACTOR, _SHIFT = np.random.default_rng(20240229).integers(1, 1 << 32, (2, 2 * BANDS * BAND_ROWS, 1), np.uint32) | np.uint32(1)
