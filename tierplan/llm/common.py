@@ -108,6 +108,24 @@ def star_links(members: DataFrame, key: list[str], node: str) -> DataFrame:
     return members.join(heads.drop("_last"), key).select(F.col(node).alias("src"), "dst").where("src <> dst").distinct()
 
 
+def meeting_blocks(members: DataFrame, sizes: DataFrame, block: int) -> DataFrame:
+    """Deal the members of each group (``grp``) so that every two meet in a piece (grp, p, q).
+
+    ``sizes`` has the number ``n`` of members of each group; groups that it leaves out are
+    dropped. A group beyond ``block`` members is cut into blocks by a hash of ``node``, and every
+    two blocks are a piece.
+    """
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own"))
+    return (
+        members.join(sizes.select("grp", F.ceil(F.col("n") / block).cast("int").alias("blocks")), "grp")
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(others)))
+        .select("*", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"))
+        .drop("blocks", "own", "other")
+    )
+
+
 def link_within_groups(
     members: DataFrame,
     link: Callable[[np.ndarray, list], Iterator[tuple[int, int]]],
@@ -129,21 +147,7 @@ def link_within_groups(
     members = stage(members, "members")
     sizes = members.groupBy("grp").agg(F.count("*").alias("n"))
     blocks = F.ceil(F.col("n") / block).cast("int")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = (
-        members.join(sizes, "grp")
-        .withColumn("blocks", blocks)
-        .withColumn("own", own)
-        .withColumn(
-            "other",
-            F.explode(
-                F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-                    F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own"))
-                )
-            ),
-        )
-        .select("grp", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), "node", "payload")
-    )
+    dealt = meeting_blocks(members, sizes, block)
     weight = sizes.withColumn("blocks", blocks).select("grp", F.greatest(F.lit(1), F.col("blocks") - 1).alias("copies"))
     total = (
         members.select("grp", F.length("payload").alias("bytes"))
