@@ -2,8 +2,9 @@
 
 Each paragraph passes points for its length and commas to the elements around it, fewer the
 further up, discounted by the share of its text that is links. The element with the most points
-holds the article. It is kept with those siblings that score well too, and without the parts
-that say of themselves that they are something else.
+holds the article. It is kept with its headings and those siblings that score well or hold
+sentences too, and without the parts that say of themselves that they are something else. Such a
+part stays if it is a wrapper around the page's text.
 """
 
 from __future__ import annotations
@@ -39,28 +40,38 @@ _OTHER_WORDS = re.compile(
     r"|login|search|toolbar|pagination|pager|widget|skip)(?:$|[\s_-]|\d)",
     re.IGNORECASE,
 )
+#: Names that say what a layout has beside the element, not what the element is.
+_BESIDE = re.compile(r"(?:^|(?<=\s))(?:has|no|with|without)[-_]\S+", re.IGNORECASE)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
 _MAIN_TAGS = ("article", "main")
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_SENTENCE = re.compile(r"[.!?\u2026\u3002][\"'\u201d\u2019)]*$")
 _TEXT_TAGS = frozenset("p pre li dd dt td th h1 h2 h3 h4 h5 h6 figcaption caption".split())
 
 
-def _is_other(tag: str, attributes: str, inside_main: bool) -> bool:
-    """Whether an element says that it is not part of the article."""
+def _is_other(tag: str, attributes: str, inside_main: bool) -> str:
+    """Whether an element says that it is not part of the article: "yes", "maybe" or nothing.
+
+    Forms and names are a "maybe", since wrappers around a whole page have them too.
+    """
+    if tag == "form":
+        return "maybe"
     if tag in _OTHER_TAGS or (tag == "header" and not inside_main):
-        return True
+        return "yes"
     if not attributes or tag in ("html", "body"):
-        return False
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-    # The article itself may carry a word such as "header-less" or "ad" in one of its names.
-    return bool(_HIDDEN.search(attributes)) or (tag != "main" and bool(names) and bool(_OTHER_WORDS.search(names)))
+        return ""
+    if _HIDDEN.search(attributes):
+        return "yes"
+    names = _BESIDE.sub("", " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)))
+    return "maybe" if tag != "main" and _OTHER_WORDS.search(names) else ""
 
 
 class _Page:
     """Elements of a page as parallel lists, and its blocks of text in page order."""
 
     def __init__(self, html: str):
-        self.tag, self.parent, self.left_out = ["#page"], [-1], [False]
+        self.tag, self.parent, self.other = ["#page"], [-1], [""]
         self.blocks: list[tuple[int, str, float]] = []  # element, text, share of links
         self._text: list[str] = []
         self._linked = 0
@@ -91,7 +102,7 @@ class _Page:
                         if before not in _INLINE:
                             break
                 main = any(self.tag[i] in _MAIN_TAGS for i in path)
-                self.left_out.append(self.left_out[path[-1]] or _is_other(tag, token[4], main))
+                self.other.append("yes" if self.other[path[-1]] == "yes" else _is_other(tag, token[4], main))
                 self.tag.append(tag)
                 self.parent.append(path[-1])
                 if not token[4].endswith("/") or inline:
@@ -99,6 +110,30 @@ class _Page:
             links = sum(self.tag[i] == "a" for i in path)
         self._add(html[at:], links)
         self._close(path[-1])
+        self._leave_out()
+
+    def _leave_out(self) -> None:
+        """Drop the blocks of other parts, but not of wrappers around nearly all of the text.
+
+        With a top heading or main element inside, more than half of the text is enough.
+        """
+        doubtful = [e for e, other in enumerate(self.other) if other == "maybe"]
+        if not doubtful:
+            return
+        inside, titled = dict.fromkeys(doubtful, 0.0), set()
+        for element, text, linked in self.blocks:
+            size = len(text) * (1 - linked)
+            for above in self.above(element):
+                if above in inside:
+                    inside[above] += size
+                    if self.tag[element] == "h1":
+                        titled.add(above)
+        for e, tag in enumerate(self.tag):
+            if tag == "main":
+                titled.update(self.above(e))
+        whole = sum(len(text) * (1 - linked) for _, text, linked in self.blocks)
+        cut = {e for e in doubtful if inside[e] <= (0.5 if e in titled else 0.9) * whole}
+        self.blocks = [b for b in self.blocks if cut.isdisjoint(self.above(b[0]))]
 
     def _add(self, text: str, links: int) -> None:
         self._text.append(text)
@@ -109,9 +144,9 @@ class _Page:
         if self._text:
             text = "".join(self._text)
             text = " ".join((unescape(text) if "&" in text else text).split())
-            while self.tag[element] in _INLINE and not self.left_out[element]:
+            while self.tag[element] in _INLINE and not self.other[element]:
                 element = self.parent[element]
-            if text and not self.left_out[element]:
+            if text and self.other[element] != "yes":
                 self.blocks.append((element, text, min(1.0, self._linked / len(text))))
             self._text, self._linked = [], 0
 
@@ -121,6 +156,30 @@ class _Page:
             element = self.parent[element]
 
 
+def _beside(page: _Page, best: int, kept: set[int]) -> set[int]:
+    """Text next to the container of the article: sentences, and headings of what is kept."""
+    found, follows = set(), False
+    for element, text, linked in reversed(page.blocks):
+        path = list(page.above(element))
+        if page.parent[best] not in path[1:]:
+            follows = False
+            continue
+        sibling = path[path.index(page.parent[best]) - 1]
+        heading = page.tag[element] in _HEADINGS
+        if sibling in kept or sibling in found:
+            follows = True
+        elif linked < 0.25 and (
+            (heading and follows)
+            or (sibling == element and len(text) > 80)
+            or (page.tag[element] == "p" and linked == 0 and _SENTENCE.search(text))
+        ):
+            found.add(sibling)
+            follows = True
+        else:
+            follows = False
+    return found
+
+
 def main_text(html: str | None) -> str:
     """The article of a page as one line of text; empty if there is none or no page."""
     page = _Page(html or "")
@@ -145,8 +204,8 @@ def main_text(html: str | None) -> str:
             for e, parent in enumerate(page.parent)
             if parent == page.parent[best] and parent >= 0 and points.get(e, 0.0) >= max(3.0, 0.2 * points[best])
         }
-        loose = {e for e, text, linked in page.blocks if page.parent[e] == page.parent[best] and len(text) > 80 and linked < 0.25}
-        kept |= loose if page.parent[best] >= 0 else set()
+        if page.parent[best] >= 0:
+            kept |= _beside(page, best, kept)
     menus = {e for e, linked in lists.items() if len(linked) > 2 and min(linked) > 0.9}
     return " ".join(
         text for element, text, _ in page.blocks if not menus.intersection(path := set(page.above(element))) and kept & path
