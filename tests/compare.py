@@ -7,7 +7,14 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("prescriber_extract", "hcp_prescriptions", "state_regions", "specialty_map", "tier_plan")
+TABLES = (
+    "prescriber_extract",
+    "hcp_prescriptions",
+    "hcp_prescriptions_next",
+    "state_regions",
+    "specialty_map",
+    "tier_plan",
+)
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

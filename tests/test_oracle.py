@@ -9,10 +9,10 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duckdb_rows
-from tierplan.plans import approx, cleaning, dashboard, jobs, segmentation, streams, summaries
+from tierplan.plans import approx, cleaning, dashboard, field_force, jobs, releases, segmentation, streams, summaries
 from tierplan.plans.sql import statements
 
-MODULES = (cleaning, segmentation, summaries, dashboard, jobs, streams, approx)
+MODULES = (cleaning, segmentation, summaries, dashboard, jobs, releases, field_force, streams, approx)
 SQL = statements()
 
 

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from tierplan.config import PROVIDER_SCHEMA
 from tierplan.functions.tiers import TierPlan
 from tierplan.operators import segmentation as seg
+from tierplan.operators.lookups import default_specialty_map, default_state_regions
 from tierplan.plans import jobs
 from tierplan.sources import outputs
+from tierplan.sources.csv import has_line_breaks, read_csv
 from tierplan.sources.extract import MissingColumnsError, scan_raw_extract
 from tierplan.sources.providers import (
     InputValidationError,
@@ -42,6 +44,66 @@ def test_csv_round_trip_keeps_text_exactly(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(AWKWARD, key=str)
 
 
+# Deliberately awkward text, made up for the tests: line breaks of all kinds, empty text, words that
+# look like missing values, accents as one character and as two.
+ODD_TEXT = ["a\nb", "a\r\nb", "a\rb", "\n", "", " ", None, "NULL", "NA", '"', 'a"\n"b', "a,b", "\\", " é", "e\u0301 ", "\t"]
+
+
+def test_csv_keeps_line_breaks_and_empty_text(spark, scratch):
+    rows = [(str(i), text, text) for i, text in enumerate(ODD_TEXT)]
+    for part in (rows, rows[4:]):
+        folder = f"{scratch}/{len(part)}"
+        run = outputs.publish(spark.createDataFrame(part, "id string, a string, b string").repartition(2), folder, fmt="csv")
+        assert run.tables["data"]["line_breaks"]
+        assert sorted(map(tuple, outputs.read_published(spark, folder).collect()), key=str) == sorted(part, key=str)
+        # A reader that knows nothing about the files finds the line breaks by itself.
+        assert sorted(map(tuple, read_csv(spark, run.table_path()).collect()), key=str) == sorted(part, key=str)
+    plain = outputs.publish(spark.createDataFrame([("1", "a,b")], "id string, a string"), f"{scratch}/plain", fmt="csv")
+    assert not plain.tables["data"]["line_breaks"] and not has_line_breaks(spark, plain.table_path())
+
+
+def test_empty_csv_table_keeps_its_columns(spark, scratch):
+    outputs.publish(spark.createDataFrame([], PROVIDER_SCHEMA), scratch, fmt="csv")
+    back = outputs.read_published(spark, scratch)
+    assert back.columns == PROVIDER_SCHEMA.fieldNames() and back.count() == 0
+
+
+# An invented release file: columns in another order, quoted and unquoted empty fields.
+RELEASE = """Extra,Tot_Clms,Prscrbr_Type,Prscrbr_NPI,Prscrbr_First_Name,Prscrbr_Last_Org_Name,Prscrbr_State_Abrvtn,Tot_30day_Fills
+x,100.0,Cardiology,1234567890,"Ann
+Lee","Smith, Jr.",NY,50.0
+x,90.9,Neurology,1234567891,,NULL,TX,
+x,80.0,Cardiology,1234567892," Bo ","O""Hara",,""
+x,,Cardiology,1234567893,No,Claims,NY,1.0
+x,70.0,cardiology,1234567894,Other,Type,NY,1.0
+"""
+
+
+def test_release_file_becomes_targets(spark, scratch):
+    path = f"{scratch}/release.csv"
+    with open(path, "w", newline="") as fh:
+        fh.write(RELEASE)
+    regions, specialties = default_state_regions(spark), default_specialty_map(spark)
+    found = jobs.release_file_to_targets(spark, path, regions, specialties, PLAN, f"{scratch}/out").collect()
+    assert {(r.hcp_id, r.hcp_name, r.region, r.trx_count, r.nrx_count, r.volume_tile) for r in found} == {
+        ("HCP1234567890", "Dr. Ann\nLee Smith, Jr.", "East", 100, 11, 1),
+        ("HCP1234567891", "Dr.  NULL", "South", 90, 6, 2),
+        ("HCP1234567892", 'Dr.  Bo  O"Hara', "South", 80, 5, 3),
+    }
+    assert outputs.read_published(spark, f"{scratch}/out", "providers").count() == 3
+
+
+def test_bad_release_file_is_refused_before_writing(spark, scratch):
+    path = f"{scratch}/release.csv"
+    with open(path, "w", newline="") as fh:
+        fh.write(RELEASE.replace("Prscrbr_Type", "Kind"))
+    regions, specialties = default_state_regions(spark), default_specialty_map(spark)
+    for release, error in ((path, MissingColumnsError), (f"{scratch}/none.csv", AnalysisException)):
+        with pytest.raises(error):
+            jobs.release_file_to_targets(spark, release, regions, specialties, PLAN, f"{scratch}/out")
+    assert not os.path.exists(f"{scratch}/out")
+
+
 def test_publish_replaces_without_deleting(spark, scratch):
     df = spark.createDataFrame(AWKWARD, PROVIDER_SCHEMA)
     outputs.publish(df, f"{scratch}/t")

@@ -14,9 +14,19 @@ import argparse
 import inspect
 import sys
 
-from tierplan.plans import approx, cleaning, dashboard, jobs, segmentation, streams, summaries
-
-MODULES = (cleaning, segmentation, summaries, dashboard, jobs, approx, streams)
+from tierplan.plans import (
+    approx,
+    cleaning,
+    dashboard,
+    field_force,
+    jobs,
+    releases,
+    segmentation,
+    streams,
+    summaries,
+)
+
+MODULES = (cleaning, segmentation, summaries, dashboard, jobs, releases, field_force, approx, streams)
 
 
 def available() -> dict:

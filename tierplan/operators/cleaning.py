@@ -7,6 +7,8 @@ and display name, map the state to a region, truncate claims to TRx and estimate
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,6 +80,27 @@ def rejected_rows(raw: DataFrame, specialty_map: DataFrame) -> DataFrame:
     )
 
 
+def dropped_types(raw: DataFrame, specialty_map: DataFrame) -> DataFrame:
+    """Rows and claims per provider type that is not kept, null included.
+
+    ``spelling_of`` is the kept type that a dropped one equals apart from spaces around it and
+    the case of A to Z; of several, the first in byte order. The release is reduced to one row
+    per type before spellings are compared, so a common type adds one row per task.
+    """
+    spelling = lambda c: F.translate(F.trim(c), string.ascii_uppercase, string.ascii_lowercase)
+    kept = specialty_map.select(F.col("provider_type").alias("_tp_type")).where("_tp_type IS NOT NULL")
+    types = (
+        raw.groupBy(F.col("Prscrbr_Type").alias("provider_type"))
+        .agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.coalesce(F.sum(truncate_claims("Tot_Clms")), F.lit(0)).cast("bigint").alias("total_claims"),
+        )
+        .join(F.broadcast(kept), F.col("provider_type") == F.col("_tp_type"), "left_anti")
+    )
+    spellings = kept.groupBy(spelling(F.col("_tp_type")).alias("_tp_key")).agg(F.min("_tp_type").alias("spelling_of"))
+    return types.join(F.broadcast(spellings), spelling(F.col("provider_type")) == F.col("_tp_key"), "left").drop("_tp_key")
+
+
 def cleaning_audit(raw: DataFrame, state_regions: DataFrame, specialty_map: DataFrame) -> DataFrame:
     """One row counting what each cleaning rule did, in a single aggregation pass.
 

@@ -37,6 +37,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tierplan.config import TIE_BREAKERS
+from tierplan.sources.providers import InputValidationError, require_no_nulls
 from tierplan.sources.storage import ensure_checkpoint_dir
 
 # Distinct values (per group) summed in one task, and the largest offsets table broadcast.
@@ -73,7 +74,7 @@ def ties(columns=TIE_BREAKERS) -> list[OrderKey]:
     return [OrderKey(c) for c in columns]
 
 
-def _join_on(left: DataFrame, right: DataFrame, keys, how: str = "inner", broadcast: bool = False) -> DataFrame:
+def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner", broadcast: bool = False) -> DataFrame:
     """Equi-join on ``keys`` treating null as equal to null, keeping the left key columns."""
     keys = list(keys)
     renamed = right.select(
@@ -146,7 +147,7 @@ def exact_positions(
         "_tp_bmin",
         F.coalesce(F.sum("_tp_bcnt").over(earlier), F.lit(0)).alias("_tp_boff"),
     )
-    out = _join_on(srt, blocks, [PID, *group_by], broadcast=small_groups)
+    out = join_null_safe(srt, blocks, [PID, *group_by], broadcast=small_groups)
     out = out.withColumn(
         position_col, (F.col("_tp_boff") + F.col(LOC) - F.col("_tp_bmin") + F.lit(1)).cast("bigint")
     )
@@ -284,35 +285,41 @@ def value_offsets(
     return ValueOffsets(table, measures, tuple(parts), max_distinct, groups, totals, largest=largest, nulls=nulls)
 
 
-def _offsets_by_blocks(counts: DataFrame, grp: list[str]) -> DataFrame:
-    """Running sums over a large distinct-value table without a single task.
+def running_sums(
+    table: DataFrame, group_by, order: list[Column], sums: dict[str, Column], in_one_task: bool
+) -> DataFrame:
+    """Add, per group, the sums over the rows that come before each row in ``order``.
 
-    The (group, value) keys are unique, so range partitioning balances them; block sums per
-    partition give each partition's offset and a window per (partition, group) the rest.
+    ``in_one_task`` says that a group is small enough for a window. Otherwise the rows are range
+    partitioned, so ``order`` must tell the rows of a group apart; sums per partition give each
+    partition its start, and a window inside the partition the rest.
     """
-    keys = [F.col(g).asc_nulls_first() for g in grp] + [F.col(VALUE).desc_nulls_last()]
-    srt = _range_sorted(counts, keys)
-    blocks = srt.groupBy(PID, *grp).agg(F.sum(CNT).alias("_tp_bsum"))
-    earlier = Window.partitionBy(*grp).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
+    group_by = list(group_by)
+    before = lambda *parts: Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    if in_one_task:
+        w = before(*group_by)
+        return table.select("*", *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(name) for name, c in sums.items()])
+    srt = _range_sorted(table, [F.col(g).asc_nulls_first() for g in group_by] + order)
+    starts = {name: f"_tp_start_{i}" for i, name in enumerate(sums)}
+    blocks = srt.groupBy(PID, *group_by).agg(*[F.sum(c).alias(starts[name]) for name, c in sums.items()])
+    earlier = Window.partitionBy(*group_by).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(
-        PID,
-        *grp,
-        F.coalesce(F.sum("_tp_bsum").over(earlier), F.lit(0)).alias("_tp_boff"),
-        F.sum("_tp_bsum").over(Window.partitionBy(*grp)).alias(N),
-    )
-    joined = _join_on(srt, blocks, [PID, *grp])
-    local = Window.partitionBy(PID, *grp).orderBy(F.col(VALUE).desc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1
+        PID, *group_by, *[F.coalesce(F.sum(start).over(earlier), F.lit(0)).alias(start) for start in starts.values()]
     )
-    return joined.select(
-        *grp,
-        VALUE,
-        CNT,
-        (F.col("_tp_boff") + F.coalesce(F.sum(CNT).over(local), F.lit(0))).alias(BEFORE),
-        N,
+    w = before(PID, *group_by)
+    return join_null_safe(srt, blocks, [PID, *group_by]).select(
+        *table.columns,
+        *[(F.col(starts[name]) + F.coalesce(F.sum(c).over(w), F.lit(0))).alias(name) for name, c in sums.items()],
     )
 
 
+def _offsets_by_blocks(counts: DataFrame, grp: list[str]) -> DataFrame:
+    """Running row counts over a distinct-value table too large for one task."""
+    totals = counts.groupBy(*grp).agg(F.sum(CNT).alias(N))
+    running = running_sums(counts, grp, [F.col(VALUE).desc_nulls_last()], {BEFORE: F.col(CNT)}, in_one_task=False)
+    return join_null_safe(running, totals, grp).select(*grp, VALUE, CNT, BEFORE, N)
+
+
 def competition_rank(
     df: DataFrame,
     measure: str,
@@ -329,7 +336,7 @@ def competition_rank(
     ranks = offsets.of(measure).select(
         F.col(VALUE).alias(measure), (F.col(BEFORE) + F.lit(1)).cast("bigint").alias(rank_col)
     )
-    return _join_on(df, ranks, [measure], how="left", broadcast=offsets.broadcastable(distinct_limit))
+    return join_null_safe(df, ranks, [measure], how="left", broadcast=offsets.broadcastable(distinct_limit))
 
 
 # --- equal-count tiles -------------------------------------------------------------------
@@ -473,6 +480,22 @@ def _assign_tiles_global(
             cuts.append(_Cut(never=True))
         else:
             cuts.append(found[b])
+    return _tiles_from_cuts(df, cuts, k, method, measure, tie_breakers, tile_col, rid, rid_descending)
+
+
+def _tiles_from_cuts(
+    df: DataFrame,
+    cuts: list[_Cut],
+    k: int,
+    method: str,
+    measure: str,
+    tie_breakers=TIE_BREAKERS,
+    tile_col: str = "volume_tile",
+    rid: str | None = None,
+    rid_descending: bool = False,
+) -> DataFrame:
+    """Add the tile that literal cuts give each row; only ties that a cut splits are sorted."""
+    ascending = method == "qcut"
     m = F.col(measure)
     straddling = sorted({c.value for c in cuts if c.straddles})
     plain_tile = _tile_from_afters([_after(c, m, None, ascending) for c in cuts], k, method)
@@ -496,6 +519,51 @@ def _assign_tiles_global(
     return plain.unionByName(tied)
 
 
+def equal_volume_tiles(
+    df: DataFrame,
+    k: int = 3,
+    measure: str = "trx_count",
+    tile_col: str = "volume_tile",
+    distinct_limit: int = DEFAULT_DISTINCT_LIMIT,
+) -> DataFrame:
+    """Add ``tile_col``: k tiles that each hold about the same volume, tile 1 the largest rows.
+
+    Rows are walked by the measure descending, then the tie-breakers. A row whose predecessors
+    hold the volume b of the total T gets tile min(k, floor(k * b / T) + 1), computed exactly; all
+    rows get tile 1 when T is 0. The running volume is summed over distinct values, not rows, and
+    gives k - 1 cuts as literals. A null or negative measure is an error.
+    """
+    offsets = value_offsets(df, [measure], distinct_limit=distinct_limit)
+    volume = F.col(VALUE).cast("decimal(38,0)") * F.col(CNT)
+    values = offsets.of(measure).select(VALUE, CNT)
+    whole = values.agg(F.sum(volume).alias("total"), F.min(VALUE).alias("least")).first()
+    require_no_nulls(offsets.nulls)
+    if whole["least"] is not None and whole["least"] < 0:
+        raise InputValidationError(f"the provider table cannot be tiered: {measure} has negative values")
+    total = int(whole["total"] or 0)
+    if total == 0 or k == 1:
+        return df.withColumn(tile_col, F.lit(1).cast("bigint"))
+    one_task = offsets.max_distinct <= distinct_limit
+    running = running_sums(values, [], [F.col(VALUE).desc()], {BEFORE: volume}, in_one_task=one_task)
+    # The last row of a value has this much volume before it; the cut is in the first value
+    # whose last row is past it.
+    last = F.col(BEFORE) + volume - F.col(VALUE)
+    past = [last * k >= F.lit(t * total).cast("decimal(38,0)") for t in range(1, k)]
+    row = running.agg(
+        *[F.max(F.when(p, F.struct(VALUE, CNT, BEFORE))).alias(f"c{i}") for i, p in enumerate(past)]
+    ).first()
+    cuts = []
+    for t, found in enumerate(row, start=1):
+        if found is None:
+            cuts.append(_Cut(never=True))
+            continue
+        missing = t * total - k * int(found[BEFORE])
+        within = -(-missing // (k * found[VALUE])) if missing > 0 else 0
+        # With no row of the value before the cut, the cut lies above the value and splits nothing.
+        cuts.append(_Cut(value=found[VALUE], within=within, size=found[CNT]) if within else _Cut(value=found[VALUE] + 1))
+    return _tiles_from_cuts(df, cuts, k, "ntile", measure, tile_col=tile_col)
+
+
 def _assign_tiles_grouped(
     df, k, method, measure, tie_breakers, parts, tile_col, rid, rid_descending, distinct_limit
 ) -> DataFrame:
@@ -519,7 +587,7 @@ def _assign_tiles_grouped(
             F.max(F.when(contains, F.col(CNT))).alias(f"_tp_sz{i}"),
         ]
     bounds = t.groupBy(*parts).agg(*aggs)
-    rows = _join_on(df, bounds, parts, how="left", broadcast=offsets.groups <= distinct_limit)
+    rows = join_null_safe(df, bounds, parts, how="left", broadcast=offsets.groups <= distinct_limit)
     gn = F.col(N)
     gcut = _qcut_cuts_expr(N, k) if ascending else _ntile_cuts_expr(N, k)
     m = F.col(measure)
@@ -573,6 +641,6 @@ def ordinal_position(
         return exact_positions(df, order, position_col)
     start = F.col(BEFORE) if descending else F.col(N) - F.col(BEFORE) - F.col(CNT)
     starts = offsets.of(measure).select(F.col(VALUE).alias(measure), start.alias("_tp_start"))
-    rows = _join_on(df, starts, [measure], how="left", broadcast=offsets.broadcastable(distinct_limit))
+    rows = join_null_safe(df, starts, [measure], how="left", broadcast=offsets.broadcastable(distinct_limit))
     inner = positions_in_groups(rows, ties(tie_breakers), J, group_by=[measure], largest_group=offsets.largest)
     return inner.withColumn(position_col, (F.col("_tp_start") + F.col(J)).cast("bigint")).drop("_tp_start", J)

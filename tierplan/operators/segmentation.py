@@ -136,6 +136,12 @@ def tier_within_specialty(providers: DataFrame, plan: TierPlan, by: str = "speci
     )
 
 
+def equal_volume_tiers(providers: DataFrame, plan: TierPlan) -> DataFrame:
+    """Tiers that each hold about the same TRx rather than the same number of providers."""
+    tiled = ranking.equal_volume_tiles(providers, plan.k)
+    return tiled.withColumn("priority_tier", plan.label()).withColumn("monthly_visit_target", plan.visits())
+
+
 def filter_tier(targets: DataFrame, tiers) -> DataFrame:
     """Rows whose priority tier is one of ``tiers``; nothing is re-tiered."""
     tiers = list(tiers)

@@ -133,9 +133,9 @@ def clean_providers_sampled(
 
 
 def rejected_extract_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Publish the rows that cleaning drops, each with the reason."""
+    """Publish the rows that cleaning drops, each with the reason, beside the cleaned table."""
     t, raw = _release(spark, folder)
-    run = RunWriter(spark, output_folder(spark, folder, "rejected_extract_rows", out))
+    run = RunWriter(spark, out or f"{output_folder(spark, folder, 'clean_providers')}/rejected")
     run.write(clean_ops.rejected_rows(raw, t.specialty_map()), "rejected")
     run.commit()
     return run.read("rejected")
@@ -149,6 +149,12 @@ def sink_providers(spark: SparkSession, folder: str, out: str | None = None) ->
     return typed_providers(run.read("providers"))
 
 
+def dropped_provider_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The provider types cleaning leaves out, and which are another spelling of a kept type."""
+    t, raw = _release(spark, folder)
+    return clean_ops.dropped_types(raw, t.specialty_map())
+
+
 def repeated_release_npis(spark: SparkSession, folder: str) -> DataFrame:
     """Provider numbers sent on more than one release row, which cleaning keeps as separate rows."""
     return quality.repeated_release_npis(_release(spark, folder)[1])

@@ -19,11 +19,10 @@ from tierplan.functions.tiers import TierPlan
 from tierplan.operators import cleaning as clean_ops
 from tierplan.operators import segmentation as seg
 from tierplan.operators import summaries as S
-from tierplan.sources.outputs import RunWriter, read_published
-from tierplan.sources.csv import CSV_READ_OPTIONS
-from tierplan.sources.outputs import PublishedRun
 from tierplan.operators.ranking import value_offsets
-from tierplan.sources.providers import require_columns, require_no_nulls, scan_providers
+from tierplan.sources.extract import read_raw_extract_csv
+from tierplan.sources.outputs import PublishedRun, RunWriter, read_published
+from tierplan.sources.providers import require_measures, require_no_nulls, scan_providers
 from tierplan.sources.storage import ensure_checkpoint_dir, output_folder
 from tierplan.sources.tables import ProjectTables
 
@@ -73,23 +72,20 @@ class TargetingResult:
 
     def export(self) -> DataFrame:
         """The written export read back, typed."""
-        return typed_export(self.targets.sparkSession.read.options(**CSV_READ_OPTIONS).csv(self.run.table_path("export")))
+        return typed_export(self.run.read(self.targets.sparkSession, "export"))
 
 
 def run_targeting(providers: DataFrame, plan: TierPlan, out: str, top_n: int = TOP_N) -> TargetingResult:
     """Validate, tier once by positional terciles, write the export and every report.
 
     Fails before writing anything when a required column is missing or a measure is null.
-    Presence is a schema check; the null counts come from the per-value counts the tiering
-    computes anyway (the null value is one of its groups), so validation costs no extra scan.
-    All tables are written into one run of ``out`` and committed together.
+    Presence is a schema check, and the search for nulls reads the two measures only. All tables are written into one run of ``out`` and committed together.
     """
-    require_columns(providers)
+    require_measures(providers)
     providers = scan_providers(providers)
     spark = providers.sparkSession
     ensure_checkpoint_dir(spark)
     offsets = value_offsets(providers, ["trx_count", "nrx_count"])
-    require_no_nulls(offsets.nulls)
     targets = seg.segment(providers, plan, "qcut", offsets=offsets).checkpoint(eager=True)
     # Four reports share one small aggregate of the target list; only the top list reads rows.
     grain = S.pre_aggregate(targets).checkpoint(eager=True)
@@ -114,15 +110,25 @@ def targeting_job(spark: SparkSession, folder: str, out: str | None = None) -> D
     return run_targeting(t.read("hcp_prescriptions"), t.tier_plan(), out).export()
 
 
+def publish_targets(providers: DataFrame, plan: TierPlan, out: str) -> PublishedRun:
+    """Tier a provider table and publish its twelve-column CSV export in rank order.
+
+    A table that lacks a column or holds a null measure is refused before anything is written,
+    so readers of ``out`` keep the export they had.
+    """
+    require_measures(providers)
+    ensure_checkpoint_dir(providers.sparkSession)
+    targets = seg.segment_qcut(scan_providers(providers), plan).checkpoint(eager=True)
+    run = RunWriter(providers.sparkSession, out)
+    run.write(export_order(targets), "export", fmt="csv")
+    return run.commit()
+
+
 def sink_targets(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the target list as the twelve-column CSV export in rank order; read it back."""
     t = ProjectTables(spark, folder)
-    run = RunWriter(spark, output_folder(spark, folder, "sink_targets", out))
-    ensure_checkpoint_dir(spark)
-    targets = seg.segment_qcut(t.providers(), t.tier_plan()).checkpoint(eager=True)
-    run.write(export_order(targets), "export", fmt="csv")
-    run.commit()
-    return typed_export(run.read("export"))
+    run = publish_targets(t.read("hcp_prescriptions"), t.tier_plan(), output_folder(spark, folder, "sink_targets", out))
+    return typed_export(run.read(spark, "export"))
 
 
 @dataclass
@@ -183,3 +189,29 @@ def extract_to_regional_reps(spark: SparkSession, folder: str, out: str | None =
     run.commit()
     targets = seg.tiers_only(providers, plan, "ntile")
     return S.regional_workload(targets, plan, rounding="half_up")
+
+
+def release_file_to_targets(
+    spark: SparkSession,
+    release: str,
+    state_regions: DataFrame,
+    specialty_map: DataFrame,
+    plan: TierPlan,
+    out: str,
+) -> DataFrame:
+    """From a headed comma-separated release file to the target export, by way of a provider file.
+
+    ``release`` is a file or a folder of files. It is refused before anything is written when it
+    is missing or lacks a column that cleaning uses. The provider file and the export form one
+    run of ``out``. Returns the export read back.
+    """
+    raw = read_raw_extract_csv(spark, release)
+    run = RunWriter(spark, out)
+    run.write(clean_ops.clean_release(raw, state_regions, specialty_map), "providers", fmt="csv")
+    providers = scan_providers(run.read("providers"))
+    require_measures(providers)
+    ensure_checkpoint_dir(spark)
+    targets = seg.segment_qcut(providers, plan).checkpoint(eager=True)
+    run.write(export_order(targets), "export", fmt="csv")
+    run.commit()
+    return typed_export(run.read("export"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierplan.config import EXTRACT_SCHEMA
-from tierplan.sources.csv import CSV_READ_OPTIONS
+from tierplan.sources.csv import read_csv
 
 
 class MissingColumnsError(ValueError):
@@ -33,6 +33,9 @@ def scan_raw_extract(raw: DataFrame) -> DataFrame:
 def read_raw_extract_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV release as text, bind the seven columns by name and type them.
 
-    Types are applied after the read because an explicit CSV schema binds by position.
+    Types are applied after the read because an explicit CSV schema binds by position. An empty
+    field is a missing number whether it is quoted or not.
     """
-    return scan_raw_extract(spark.read.options(**CSV_READ_OPTIONS).csv(path))
+    raw = read_csv(spark, path)
+    numbers = [f.name for f in EXTRACT_SCHEMA.fields if f.dataType.typeName() != "string" and f.name in raw.columns]
+    return scan_raw_extract(raw.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in numbers}))

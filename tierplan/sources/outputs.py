@@ -12,12 +12,15 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierplan.sources.csv import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
+from tierplan.sources.csv import CSV_WRITE_OPTIONS, read_csv
 from tierplan.sources.storage import new_run_id
 
 _COMMIT_SCHEMA = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("tables", T.StringType())])
@@ -40,6 +43,10 @@ class PublishedRun:
     def table_path(self, name: str = DEFAULT_TABLE) -> str:
         return f"{self.path}/{name}"
 
+    def read(self, spark: SparkSession, name: str = DEFAULT_TABLE) -> DataFrame:
+        """One table of the run; CSV columns come back as text."""
+        return _read_table(spark, self.table_path(name), self.tables[name])
+
 
 class RunWriter:
     """Writes the tables of one run, then commits them together."""
@@ -54,18 +61,23 @@ class RunWriter:
     def write(self, df: DataFrame, name: str = DEFAULT_TABLE, fmt: str = "parquet") -> int:
         """Write one table of the run and return its row count, observed while writing."""
         obs = Observation(f"rows_{name}_{self.run_id.replace('-', '_')}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        writer = observed.write.mode("errorifexists").format(fmt)
+        figures = [F.count(F.lit(1)).alias("rows")]
+        if fmt == "csv":
+            texts = [F.coalesce(F.col(c).rlike(r"[\r\n]"), F.lit(False)) for c, kind in df.dtypes if kind == "string"]
+            figures.append(F.count_if(reduce(or_, texts, F.lit(False))).alias("broken"))
+        writer = df.observe(obs, *figures).write.mode("errorifexists").format(fmt)
         if fmt == "csv":
             writer = writer.options(**CSV_WRITE_OPTIONS)
         writer.save(f"{self.path}/{name}")
         rows = int(obs.get.get("rows", 0))
         self.tables[name] = {"rows": rows, "format": fmt}
+        if fmt == "csv":
+            self.tables[name] |= {"columns": df.columns, "line_breaks": bool(obs.get.get("broken", 0))}
         return rows
 
     def read(self, name: str = DEFAULT_TABLE) -> DataFrame:
         """Read back a table this run has written (committed or not)."""
-        return _read_table(self.spark, f"{self.path}/{name}", self.tables[name]["format"])
+        return _read_table(self.spark, f"{self.path}/{name}", self.tables[name])
 
     def commit(self) -> PublishedRun:
         """Record the run; from now on readers of the folder see these tables."""
@@ -81,26 +93,39 @@ def publish(df: DataFrame, folder: str, fmt: str = "parquet", run_id: str | None
     return run.commit()
 
 
-def latest_run(spark: SparkSession, folder: str) -> PublishedRun:
-    """The newest committed run of ``folder``.
+def _commits(spark: SparkSession, folder: str, before: str | None) -> DataFrame:
+    commits = spark.read.schema(_COMMIT_SCHEMA).json(f"{folder}/commits/*")
+    return commits if before is None else commits.where(F.col("run_id") < before)
+
+
+def latest_run(spark: SparkSession, folder: str, before: str | None = None) -> PublishedRun:
+    """The newest committed run of ``folder``, or the newest whose id sorts below ``before``.
 
     Commit records are one small row per run; only the newest is brought to the driver.
     """
     folder = folder.rstrip("/")
-    commits = spark.read.schema(_COMMIT_SCHEMA).json(f"{folder}/commits/*")
-    row = commits.orderBy(F.col("run_id").desc()).first()
+    row = _commits(spark, folder, before).orderBy(F.col("run_id").desc()).first()
     if row is None:
         raise FileNotFoundError(f"{folder} has no committed output")
     return PublishedRun(row.run_id, f"{folder}/runs/{row.run_id}", json.loads(row.tables))
 
 
-def _read_table(spark: SparkSession, path: str, fmt: str) -> DataFrame:
-    if fmt == "csv":
-        return spark.read.options(**CSV_READ_OPTIONS).csv(path)
-    return spark.read.format(fmt).load(path)
+def has_output(spark: SparkSession, folder: str, before: str | None = None) -> bool:
+    """Whether a run of ``folder`` has been committed, with an id below ``before`` if given."""
+    try:
+        return not _commits(spark, folder.rstrip("/"), before).isEmpty()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
+def _read_table(spark: SparkSession, path: str, written: dict) -> DataFrame:
+    if written["format"] == "csv":
+        return read_csv(spark, path, written.get("columns"), written.get("line_breaks"))
+    return spark.read.format(written["format"]).load(path)
 
 
 def read_published(spark: SparkSession, folder: str, name: str = DEFAULT_TABLE) -> DataFrame:
     """Read one table of the newest committed run of ``folder``; CSV columns come back as text."""
-    run = latest_run(spark, folder)
-    return _read_table(spark, run.table_path(name), run.tables[name]["format"])
+    return latest_run(spark, folder).read(spark, name)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierplan.config import MEASURES, PROVIDER_COLUMNS, PROVIDER_SCHEMA
-from tierplan.sources.csv import CSV_READ_OPTIONS
+from tierplan.sources.csv import read_csv
 from tierplan.sources.extract import MissingColumnsError
 
 
@@ -26,7 +26,7 @@ def scan_providers(table: DataFrame) -> DataFrame:
 
 def read_providers_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed provider CSV as text and bind its columns by name."""
-    return scan_providers(spark.read.options(**CSV_READ_OPTIONS).csv(path))
+    return scan_providers(read_csv(spark, path))
 
 
 def validation_report(
@@ -77,6 +77,18 @@ def require_no_nulls(null_counts: dict) -> None:
         raise InputValidationError(f"the provider table cannot be tiered: {detail}")
 
 
+def require_measures(table: DataFrame) -> None:
+    """Raise :class:`InputValidationError` when a column is missing or a measure holds a null.
+
+    The search for nulls reads the two measures only, lets Parquet skip row groups without
+    nulls, and ends at the first one found. Counting them is left to the error message.
+    """
+    require_columns(table)
+    null = F.col("trx_count").isNull() | F.col("nrx_count").isNull()
+    if not table.select(*MEASURES).where(null).isEmpty():
+        require_no_nulls(table.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in MEASURES]).first().asDict())
+
+
 def require_valid(table: DataFrame, **kwargs) -> None:
     """Raise :class:`InputValidationError` when any required column blocks the job."""
     rows = validation_report(table, **kwargs).collect()

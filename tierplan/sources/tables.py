@@ -14,6 +14,7 @@ class ProjectTables:
 
     * ``prescriber_extract`` - the raw prescriber-level claims release.
     * ``hcp_prescriptions`` - the provider volume table the segmentation jobs read.
+    * ``hcp_prescriptions_next`` - its following release, for jobs that compare or update.
     * ``state_regions``, ``specialty_map``, ``tier_plan`` - fixed lookups.
     """
 
@@ -35,6 +36,10 @@ class ProjectTables:
         """The provider table, columns bound by name and typed."""
         return scan_providers(self.read("hcp_prescriptions"))
 
+    def next_providers(self) -> DataFrame:
+        """The release that follows the provider table."""
+        return scan_providers(self.read("hcp_prescriptions_next"))
+
     def state_regions(self) -> DataFrame:
         return self.read("state_regions").select("state_code", "region")
 
