@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierplan.llm import (
+    centroids,
     extraction,
     language_model,
     line_dedup,
     mixing,
     near_duplicates,
+    neighbour_graph,
     packing,
     quality,
     substring_dedup,
@@ -103,3 +105,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates.near_duplicate_groups(read(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen clusters of the vectors with 64 components, each a multiple of 1/64."""
+    vectors = topk.quantised(read(spark, folder, "embeddings"), scale=64).where(F.size("vector") == 64)
+    return centroids.cluster_vectors(vectors, F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256))
+
+
+def linked_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest vectors that a walk through the neighbour graph finds for every twentieth one."""
+    found = read(spark, folder, "embeddings").where(topk.usable(F.col("embedding")) & F.col("vec_id").isNotNull())
+    vectors = found.where(F.exists("embedding", lambda x: x != 0)).select("vec_id", F.col("embedding").alias("vector"))
+    graph = neighbour_graph.neighbour_graph(vectors, k=20)
+    return neighbour_graph.search_graph(graph, vectors.where("vec_id % 20 = 0"), k=20)

@@ -126,8 +126,8 @@ def top_k(
     )
 
 
-def quantised(vectors: DataFrame, scale: int = 1024) -> DataFrame:
-    """``vec_id`` and ``vector``: floor(scale * x) of each component of ``embedding``.
+def quantised(vectors: DataFrame, scale: int = 1024, *others: Column) -> DataFrame:
+    """``vec_id`` and ``vector``: floor(scale * x) of each component of ``embedding``, and ``others``.
 
     Vectors that are null, empty or hold null or non-finite components are left out, and so are
     rows without vec_id.
@@ -135,4 +135,5 @@ def quantised(vectors: DataFrame, scale: int = 1024) -> DataFrame:
     return vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long").alias("vec_id"),
         F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"),
+        *others,
     )
