@@ -108,12 +108,12 @@ def star_links(members: DataFrame, key: list[str], node: str) -> DataFrame:
     return members.join(heads.drop("_last"), key).select(F.col(node).alias("src"), "dst").where("src <> dst").distinct()
 
 
-def meeting_blocks(members: DataFrame, sizes: DataFrame, block: int) -> DataFrame:
+def meeting_blocks(members: DataFrame, sizes: DataFrame, block: int, keep_own: bool = False) -> DataFrame:
     """Deal the members of each group (``grp``) so that every two meet in a piece (grp, p, q).
 
     ``sizes`` has the number ``n`` of members of each group; groups that it leaves out are
     dropped. A group beyond ``block`` members is cut into blocks by a hash of ``node``, and every
-    two blocks are a piece.
+    two blocks are a piece. ``keep_own`` keeps the number of a member's own block.
     """
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own"))
@@ -122,16 +122,17 @@ def meeting_blocks(members: DataFrame, sizes: DataFrame, block: int) -> DataFram
         .withColumn("own", own)
         .withColumn("other", F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(others)))
         .select("*", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"))
-        .drop("blocks", "own", "other")
+        .drop("blocks", "other", *([] if keep_own else ["own"]))
     )
 
 
 def link_within_groups(
     members: DataFrame,
-    link: Callable[[np.ndarray, list], Iterator[tuple[int, int]]],
+    link: Callable[..., Iterator[tuple[int, int]]],
     block: int = 256,
     bin_bytes: int = 8 << 20,
     bin_pairs: int = 200_000,
+    once: bool = False,
 ) -> DataFrame:
     """Compare the members of each group with one another and return the links found.
 
@@ -143,11 +144,14 @@ def link_within_groups(
     a piece of work of their own. So each pair meets at least once, no task ever holds a whole
     large group, and no pair becomes a row unless it is a link. Small groups share a task, up to
     about ``bin_bytes`` of payload and ``bin_pairs`` comparisons.
+
+    The members of a block meet again in each of its pieces. With ``once``, ``link`` gets a third
+    argument, a number for each member, and need not compare those with equal numbers.
     """
     members = stage(members, "members")
     sizes = members.groupBy("grp").agg(F.count("*").alias("n"))
     blocks = F.ceil(F.col("n") / block).cast("int")
-    dealt = meeting_blocks(members, sizes, block)
+    dealt = meeting_blocks(members, sizes, block, keep_own=once)
     weight = sizes.withColumn("blocks", blocks).select("grp", F.greatest(F.lit(1), F.col("blocks") - 1).alias("copies"))
     total = (
         members.select("grp", F.length("payload").alias("bytes"))
@@ -161,9 +165,14 @@ def link_within_groups(
 
     def work(frame: pd.DataFrame) -> pd.DataFrame:
         found: list[tuple[int, int]] = []
-        for _, part in frame.groupby(["grp", "p", "q"], sort=False):
+        for (_, p, q), part in frame.groupby(["grp", "p", "q"], sort=False):
             if len(part) > 1:
-                found.extend(link(part["node"].to_numpy(), part["payload"].tolist()))
+                known = ()
+                if once:  # the pairs of a block are new in the first of its pieces
+                    own = part["own"].to_numpy()
+                    new = (p == q) | (p == 0) & ((own == q) | (q == 1))
+                    known = (np.where(new, -1 - np.arange(len(own)), own),)
+                found.extend(link(part["node"].to_numpy(), part["payload"].tolist(), *known))
         return pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
 
     return (
