@@ -15,6 +15,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -57,6 +58,12 @@ class WordTokenizer:
         return b"".join(map(self.words.__getitem__, text.encode("utf-8", "replace").split())) if text else b""
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per Python worker: the words it remembers serve all tasks that run there."""
+    return WordTokenizer(path)
+
+
 def tokenised_pieces(documents: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Tokenise each document, end it with ``end_id`` and cut only what exceeds ``capacity``.
 
@@ -64,16 +71,14 @@ def tokenised_pieces(documents: DataFrame, tokenizer: str, capacity: int = 2048,
     document), ``length`` and ``ids_crc32`` of its ids. A null or empty text is one piece that
     holds the end alone.
     """
-    open_tokenizers: list[WordTokenizer] = []
     end = struct.pack("<I", end_id)
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if not open_tokenizers:
-            open_tokenizers.append(WordTokenizer(tokenizer))
+        encode = _tokenizer(tokenizer).encode
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame["doc_id"].astype("Int64"), frame["text"]):
-                ids = open_tokenizers[0].encode(text) + end
+                ids = encode(text) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
@@ -140,8 +145,12 @@ def _solve(counts: np.ndarray, capacity: int, rounds: int, choice: int) -> list[
         # Price a different draw of the open lengths each round, those that lag the most first.
         lag = np.log(weight[open_lengths]) + rng.gumbel(size=len(open_lengths))
         drawn = open_lengths[np.argsort(-lag)[:choice]]
-        lengths = np.concatenate([drawn, drawn[(need[drawn] >= 2) & (2 * drawn <= capacity)]])
-        chosen = lengths[_best_configuration(lengths, lengths * weight[lengths], capacity)]
+        # A length is for sale once, twice, four times and so on, so that any number can be taken.
+        copies = 2 ** np.arange(capacity.bit_length())[:, None]
+        bundle, which = np.nonzero((need[drawn] >= 2 * copies - 1) & (copies * drawn <= capacity))
+        lengths, copies = drawn[which], copies[bundle, 0]
+        bought = _best_configuration(copies * lengths, copies * lengths * weight[lengths], capacity)
+        chosen = np.repeat(lengths[bought], copies[bought])
         used, times = np.unique(chosen, return_counts=True)
         step = (need[used] / times).min()
         configuration = tuple(sorted(chosen.tolist(), reverse=True))
