@@ -196,7 +196,8 @@ def maybe_among(values: DataFrame, bits: int = 1 << 23) -> Callable[[Column], Co
         values.select(F.floor(place / 32).alias("word"), F.pmod(place, F.lit(32)).cast("int").alias("bit"))
         .groupBy("word")
         .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("set"))
-        .toPandas()
+        .toArrow()  # as rows of Python objects, the words would take a hundred times the bitmap
+        .to_pandas()
     )
     table = np.zeros(bits // 32, np.int64)
     table[words["word"].to_numpy(np.int64)] = words["set"].to_numpy(np.int64)

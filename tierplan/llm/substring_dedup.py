@@ -1,17 +1,16 @@
 """Remove long passages that repeat anywhere in the corpus, byte by byte.
 
-A suffix array puts equal beginnings side by side. This one is built by bucket-pointer
-refinement and only as far as needed: to tell whether two strings of ``length`` bytes are equal.
-Positions start in buckets by their first bytes. A bucket is refined by the buckets that later
-offsets of the same texts are in, and the refined buckets serve the next step, so the depth
-grows by doubling: 25, 50, 100, 200 bytes. Bucket identifiers are 64-bit values that depend on
-the bytes alone, so documents in different tasks agree on them without exchanging their texts.
-
-Only buckets with more than one member matter. To find them, each text sends a few anchors: of
-every stretch of half-length positions, the one whose half-depth bucket has the smallest value.
-Equal passages choose equal anchors. Where an anchor's bucket has one member, no string around
-it repeats. Where all members agree on everything around the anchor, all of it repeats. Only the
-rest, around the edges of copies, is refined to full depth.
+Two strings of ``LENGTH`` bytes are equal if a suffix array has them in the same bucket at that
+depth. One array over the whole corpus would move every position through every shuffle, so the
+texts first find out which of their parts can have an equal at all. Each text sends a few anchors:
+of every stretch of neighbouring positions, the one whose next ``ANCHOR`` bytes hash lowest. Equal
+strings choose equal anchors. Where an anchor occurs once, no string around it repeats. Where all
+its occurrences agree on everything around it, all of that repeats.
+
+The other parts are brought together by anchor, with their bytes, and sorted by bucket-pointer
+refinement (:func:`repeated_starts`): buckets of eight bytes are refined by sorting on the buckets
+that later offsets are in, and the new buckets serve the next, deeper refinement. An anchor with
+very many occurrences is not brought to one task; there the strings are counted by a hash.
 """
 
 from __future__ import annotations
@@ -29,6 +28,10 @@ from tierplan.llm.common import maybe_among, stage
 #: Depth of the buckets that anchors are chosen by; LENGTH is four times as much.
 ANCHOR = 50
 LENGTH = 200
+#: Anchors that occur more often have their strings counted by hash, over many tasks.
+SORTED_TOGETHER = 4096
+#: Bytes of text that are sorted at a time.
+BIN_BYTES = 1 << 20
 
 _SEGMENT = 1 << 20
 _FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
@@ -108,24 +111,99 @@ def _anchor_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(dict(zip(("bucket", "around", "row", "first", "last"), columns)))
 
 
-def _string_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The full-depth bucket of every string in the given ranges of starts."""
-    names = ("value", "row", "start", "times")
-    parts, size = [], 0
+def _parts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The bytes around the anchors that a text is asked for: all strings that chose them."""
     for frame in frames:
-        for row, text, ranges in zip(frame["row"], frame["text"], frame["ranges"]):
+        rows = []
+        for row, text, wanted in zip(frame["row"], frame["text"], frame["wanted"]):
             data = _bytes(text)
-            for r in ranges:
-                buckets = anchor_buckets(data[r["first"] : r["last"] + LENGTH])
-                starts = np.arange(r["last"] - r["first"] + 1)
-                value = full_buckets(buckets, starts).view(np.int64)
-                parts.append((value, np.full(len(starts), row), starts + r["first"], np.full(len(starts), r["times"])))
-                size += len(starts)
-                if size > 200_000:
-                    yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*parts)))))
-                    parts, size = [], 0
-    if parts:
-        yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*parts)))))
+            for w in wanted:
+                part = data[w["first"] : w["last"] + LENGTH].tobytes()
+                rows.append((w["bucket"], w["often"], row, w["first"], w["times"], part))
+                if len(rows) >= 50_000:
+                    yield pd.DataFrame(rows, columns=_PART_COLUMNS)
+                    rows = []
+        yield pd.DataFrame(rows, columns=_PART_COLUMNS)
+
+
+_PART_COLUMNS = ["bucket", "often", "row", "first", "times", "part"]
+
+
+def repeated_starts(parts: list[bytes], times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which strings of LENGTH bytes occur more than once in ``parts``.
+
+    A part counts ``times`` over. Returns a mark for each position of the joined parts, and where
+    each part begins. Buckets are numbered by the place of their first member in sorted order.
+    """
+    sizes = np.array([len(p) for p in parts])
+    begins = np.cumsum(sizes) - sizes
+    text = np.frombuffer(b"".join(parts) + bytes(LENGTH), np.uint8)
+    word = text.astype(np.uint64)
+    for width in (1, 2, 4):
+        word = word[:-width] << np.uint64(8 * width) | word[width:]
+    n = len(word)
+    pointer = np.zeros(n, np.int64)
+    at = np.argsort(word)  # all positions, then only those in buckets with company
+    keys = word[at]
+    parent = np.zeros(n, np.int64)
+    depth = 8
+    for deeper in (16, 32, 64, 128, LENGTH, None):
+        fresh = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (parent[1:] != parent[:-1])][: len(at)])
+        members = np.diff(np.r_[fresh, len(at)])
+        outer = np.flatnonzero(np.r_[True, parent[1:] != parent[:-1]][: len(at)])
+        outer_of = np.repeat(outer, np.diff(np.r_[outer, len(at)]))
+        pointer[at] = parent + np.repeat(fresh, members) - outer_of
+        at = at[np.repeat(members > 1, members)]
+        if deeper is None or not len(at):
+            break
+        parent, keys = pointer[at], pointer[np.minimum(at + deeper - depth, n - 1)]
+        order = np.argsort(parent * n + keys)
+        at, parent, keys = at[order], parent[order], keys[order]
+        depth = deeper
+    # Strings that run over the end of their part are no strings of the texts.
+    weight = np.zeros(n + 1, np.int64)
+    np.add.at(weight, begins, times)
+    np.add.at(weight, begins + sizes - LENGTH + 1, -times)
+    weight = np.cumsum(weight)[:n]
+    total = np.bincount(pointer[at], weights=weight[at], minlength=n)
+    marks = weight > 1
+    marks[at] |= (weight[at] > 0) & (total[pointer[at]] > 1)
+    return marks, begins
+
+
+def _repeated_runs(frame: pd.DataFrame) -> pd.DataFrame:
+    """Runs of starts of repeated strings, from parts that share anchors."""
+    marks, begins = repeated_starts(frame["part"].tolist(), frame["times"].to_numpy())
+    edges = np.diff(np.r_[0, marks.astype(np.int8), 0])
+    first, last = np.flatnonzero(edges > 0), np.flatnonzero(edges < 0) - 1
+    part = np.searchsorted(begins, first, side="right") - 1
+    shift = frame["first"].to_numpy()[part] - begins[part]
+    return pd.DataFrame({"row": frame["row"].to_numpy()[part], "first": first + shift, "last": last + shift})
+
+
+def _string_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A hash of every string in the given parts."""
+    for frame in frames:
+        for begin in range(0, len(frame), 1000):
+            some = frame[begin : begin + 1000]
+            values = []
+            for part in some["part"]:
+                buckets = anchor_buckets(np.frombuffer(part, np.uint8))
+                values.append(full_buckets(buckets, np.arange(len(part) - LENGTH + 1)).view(np.int64))
+            sizes = [len(v) for v in values]
+            out = some[["bucket", "row", "first", "times"]].loc[some.index.repeat(sizes)]
+            yield out.assign(value=np.concatenate(values), place=np.concatenate([np.arange(k) for k in sizes]))
+
+
+def _joined_starts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Runs of neighbouring starts, from the sorted places of each part."""
+    for frame in frames:
+        rows = []
+        for row, first, places in zip(frame["row"], frame["first"], frame["places"]):
+            breaks = np.flatnonzero(np.diff(places) > 1)
+            for a, b in zip(places[np.r_[0, breaks + 1]], places[np.r_[breaks, len(places) - 1]]):
+                rows.append((row, first + a, first + b))
+        yield pd.DataFrame(rows, columns=["row", "first", "last"])
 
 
 def _cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,7 +242,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         found.groupBy("bucket")
         .agg(F.count("*").alias("n"), F.min("around").alias("a"), F.max("around").alias("b"))
         .where("n > 1")
-        .select("bucket", (F.col("a") == F.col("b")).alias("alike"))
+        .select("bucket", (F.col("a") == F.col("b")).alias("alike"), (F.col("n") > SORTED_TOGETHER).alias("often"))
     )
     buckets = stage(buckets, "shared_buckets")
     among = maybe_among(buckets.select("bucket"), 1 << 26)
@@ -173,33 +251,54 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     kinds = stage(
         shared.where("NOT alike")
         .groupBy("bucket", "around")
-        .agg(F.count("*").alias("times"), F.min(F.struct("row", "first", "last")).alias("one")),
+        .agg(F.count("*").alias("times"), F.min(F.struct("row", "first", "last", "often")).alias("one")),
         "kinds",
     )
-    ranges = (
-        kinds.select("one.*", "times")
+    wanted = stage(
+        kinds.select("bucket", "one.*", "times")
         .groupBy("row")
-        .agg(F.collect_list(F.struct("first", "last", "times")).alias("ranges"))
+        .agg(F.collect_list(F.struct("bucket", "often", "first", "last", "times")).alias("wanted")),
+        "wanted",
+    )
+    # A text that comes twice as a whole has the same row twice; its parts count twice already.
+    parts = stage(
+        texts.where(maybe_among(wanted.select("row"))("row"))
+        .dropDuplicates(["row"])
+        .join(wanted, "row")
+        .select("row", "text", "wanted")
+        .mapInPandas(_parts, "bucket long, often boolean, row long, first long, times long, part binary"),
+        "parts",
+    )
+    size = parts.where("NOT often").agg(F.sum(F.length("part"))).first()[0] or 0
+    bins = F.pmod(F.xxhash64("bucket"), F.lit(size // BIN_BYTES + 1))
+    ranges = "row long, first long, last long"
+    sorted_runs = (
+        parts.where("NOT often")
+        .withColumn("bin", bins)
+        .repartition(size // (64 * BIN_BYTES) + 32, "bin")
+        .groupBy("bin")
+        .applyInPandas(_repeated_runs, ranges)
     )
-    ranges = stage(ranges, "ranges")
     strings = stage(
-        texts.where(maybe_among(ranges.select("row"))("row"))
-        .join(ranges, "row")
-        .select("row", "text", "ranges")
-        .mapInPandas(_string_rows, "value long, row long, start long, times long"),
+        parts.where("often").mapInPandas(
+            _string_rows, "bucket long, row long, first long, times long, value long, place long"
+        ),
         "strings",
     )
-    # A text that comes twice as a whole has ranges that count twice already.
-    repeated = strings.groupBy("value").agg(F.sum("times").alias("n")).where("n > 1").select("value")
-    repeated = stage(repeated, "repeated_strings")
-    among = maybe_among(repeated, 1 << 26)
-    single = strings.where("times = 1").where(among("value")).join(repeated, "value").select("row", F.col("start").alias("first"), F.col("start").alias("last"))
+    repeated = strings.groupBy("bucket", "value").agg(F.sum("times").alias("n")).where("n > 1").drop("n")
+    counted_runs = (
+        strings.where("times = 1")
+        .join(repeated, ["bucket", "value"])
+        .groupBy("row", "first")
+        .agg(F.sort_array(F.collect_set("place")).alias("places"))
+        .mapInPandas(_joined_starts, ranges)
+    )
     several = kinds.where("times > 1").select("bucket", "around")
     whole = shared.where("alike").select("row", "first", "last").union(
         shared.where("NOT alike").join(several, ["bucket", "around"]).select("row", "first", "last")
     )
     removed = stage(
-        whole.union(single).groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("ranges")), "removed"
+        whole.union(sorted_runs).union(counted_runs).groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("ranges")), "removed"
     )
     touched = maybe_among(removed.select("row"))
     schema = "doc_id {}, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string".format(
