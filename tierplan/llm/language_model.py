@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +29,7 @@ CLASSES = 16
 CONTEXTS = 256
 #: Places in the history that have a weight table; the last table is for the pair of the first two.
 SKIPS = (1, 2, 3)
-#: The most frequent tokens, whose counts are sent to every task (5 MB).
+#: At most so many of the most frequent tokens have their counts sent to every task (5 MB).
 COMMON = 300_000
 
 _END, _START = 0, 1
@@ -116,16 +115,35 @@ def _split(table: np.ndarray, parts: int = 16) -> pd.DataFrame:
 _PARTS = "part int, task long, sums binary"
 
 
-def _word_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts: Counter = Counter()
+def _word_counts(frames: Iterator[pd.DataFrame], size: int = 4_000_000) -> Iterator[pd.DataFrame]:
+    """Counts of the different tokens in every some millions of tokens."""
+    waiting, n = [], 0
     for frame in frames:
         for text in frame["text"]:
-            counts.update(tokens_of(text).tolist())
-            if len(counts) > 500_000:
-                yield pd.DataFrame({"token": list(counts), "n": list(counts.values())})
-                counts.clear()
-    if counts:
-        yield pd.DataFrame({"token": list(counts), "n": list(counts.values())})
+            waiting.append(tokens_of(text))
+            n += len(waiting[-1])
+            if n >= size:
+                yield pd.DataFrame(dict(zip(("token", "n"), np.unique(np.concatenate(waiting), return_counts=True))))
+                waiting, n = [], 0
+    if waiting:
+        yield pd.DataFrame(dict(zip(("token", "n"), np.unique(np.concatenate(waiting), return_counts=True))))
+
+
+def _common_tokens(counts: DataFrame) -> pd.DataFrame:
+    """The most frequent tokens, at most COMMON: all whose count reaches a level.
+
+    The level comes from how many tokens there are of each order of count, so only the tokens
+    wanted leave their tasks.
+    """
+    level = F.floor(F.log2("n") * 8)
+    room, lowest = COMMON, None
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        lowest = row["level"]
+    wanted = counts.where(level >= lowest) if lowest is not None else counts.limit(0)
+    return wanted.toArrow().to_pandas().sort_values("token")
 
 
 def _neighbours(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -210,7 +228,7 @@ def fit_language_model(texts: DataFrame, rounds: int = 2) -> LanguageModel:
         total = _summed(texts.select("text").where(F.coalesce(part, F.lit(0)) == turn).mapInPandas(_trainer(weights, classes), _PARTS))
         if len(total) and total[-1] > 0:
             weights = (total[:-16] / total[-1]).reshape(_ROWS, CLASSES)
-    common = counts.orderBy(F.desc("n"), "token").limit(COMMON).toPandas().sort_values("token")
+    common = _common_tokens(counts)
     totals = counts.agg(F.sum("n"), F.count("*")).first()
     return LanguageModel(
         weights, classes, size + 0.5, common["token"].to_numpy(np.int64), common["n"].to_numpy(np.int64),
