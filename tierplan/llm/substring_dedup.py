@@ -30,6 +30,8 @@ ANCHOR = 50
 LENGTH = 200
 #: Anchors that occur more often have their strings counted by hash, over many tasks.
 SORTED_TOGETHER = 4096
+#: Occurrences of an anchor that one task looks up at most, on average.
+SPREAD = 10_000
 #: Bytes of text that are sorted at a time.
 BIN_BYTES = 1 << 20
 
@@ -242,7 +244,12 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         found.groupBy("bucket")
         .agg(F.count("*").alias("n"), F.min("around").alias("a"), F.max("around").alias("b"))
         .where("n > 1")
-        .select("bucket", (F.col("a") == F.col("b")).alias("alike"), (F.col("n") > SORTED_TOGETHER).alias("often"))
+        .select(
+            "bucket",
+            (F.col("a") == F.col("b")).alias("alike"),
+            (F.col("n") > SORTED_TOGETHER).alias("often"),
+            F.floor(F.col("n") / SPREAD + 1).alias("spread"),
+        )
     )
     buckets = stage(buckets, "shared_buckets")
     among = maybe_among(buckets.select("bucket"), 1 << 26)
@@ -251,7 +258,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     kinds = stage(
         shared.where("NOT alike")
         .groupBy("bucket", "around")
-        .agg(F.count("*").alias("times"), F.min(F.struct("row", "first", "last", "often")).alias("one")),
+        .agg(F.count("*").alias("times"), F.min(F.struct("row", "first", "last", "often", "spread")).alias("one")),
         "kinds",
     )
     wanted = stage(
@@ -293,9 +300,12 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_set("place")).alias("places"))
         .mapInPandas(_joined_starts, ranges)
     )
-    several = kinds.where("times > 1").select("bucket", "around")
+    # A very common passage is dealt over several tasks by row.
+    salt = F.explode(F.sequence(F.lit(0).cast("long"), F.col("one.spread") - 1)).alias("salt")
+    several = kinds.where("times > 1").select("bucket", "around", salt)
+    salted = shared.where("NOT alike").withColumn("salt", F.pmod("row", "spread"))
     whole = shared.where("alike").select("row", "first", "last").union(
-        shared.where("NOT alike").join(several, ["bucket", "around"]).select("row", "first", "last")
+        salted.join(several, ["bucket", "around", "salt"]).select("row", "first", "last")
     )
     removed = stage(
         whole.union(sorted_runs).union(counted_runs).groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("ranges")), "removed"
